@@ -64,11 +64,26 @@ def cell_xy(lat: Column | str, lng: Column | str, precision: int) -> tuple[Colum
     nx, ny = bit_split(precision)
     lat, lng = _col(lat), _col(lng)
     ok = valid_point(lat, lng)
-    x = F.floor(wrap_longitude(lng) * float(2**nx) / 360.0) + (2 ** (nx - 1))
-    y = F.floor(lat * float(2**ny) / 180.0) + (2 ** (ny - 1))
+    x = _grid_index(wrap_longitude(lng), 360.0, nx) + (2 ** (nx - 1))
+    y = _grid_index(lat, 180.0, ny) + (2 ** (ny - 1))
     return F.when(ok, x.cast("long")), F.when(ok, y.cast("long"))
 
 
+def _grid_index(v: Column, span: float, bits: int) -> Column:
+    """``floor(v * 2**bits / span)``, exact for every double.
+
+    The quotient can round, or underflow to -0.0 for denormal inputs, so the
+    candidate index is checked against its cell edges (``q * span / 2**bits``
+    is exact: an integer times ``span`` scaled by a power of two) and moved
+    by one when the value lies outside.
+    """
+    scale = float(2**bits)
+    q = F.floor(v * scale / span)
+    lower = q * span / scale
+    upper = (q + 1) * span / scale
+    return F.when(v < lower, q - 1).when(v >= upper, q + 1).otherwise(q)
+
+
 def encode_xy(x: Column | str, y: Column | str, precision: int) -> Column:
     """Spell integer cell coordinates as a geohash string of ``precision`` characters.
 
@@ -143,8 +158,8 @@ def geohash_sql(lat: str, lng: str, precision: int = 4) -> str:
     wrapped = (
         f"(CASE WHEN {r} >= 180 THEN {r} - 360.0 WHEN {r} < -180 THEN {r} + 360.0 ELSE {r} END)"
     )
-    x = f"(TRY_CAST(floor({wrapped} * {float(2**nx)} / 360.0) AS BIGINT) + {2 ** (nx - 1)})"
-    y = f"(TRY_CAST(floor({lat} * {float(2**ny)} / 180.0) AS BIGINT) + {2 ** (ny - 1)})"
+    x = f"(TRY_CAST({_grid_index_sql(wrapped, 360.0, nx)} AS BIGINT) + {2 ** (nx - 1)})"
+    y = f"(TRY_CAST({_grid_index_sql(lat, 180.0, ny)} AS BIGINT) + {2 ** (ny - 1)})"
     chars = []
     for c in range(precision):
         bits = []
@@ -154,3 +169,12 @@ def geohash_sql(lat: str, lng: str, precision: int = 4) -> str:
             bits.append(f"((({src} >> {width - 1 - k // 2}) & 1) << {4 - j})")
         chars.append(f"substring('{BASE32}', CAST(({' | '.join(bits)}) AS INTEGER) + 1, 1)")
     return f"(CASE WHEN {ok} THEN ({' || '.join(chars)}) END)"
+
+
+def _grid_index_sql(v: str, span: float, bits: int) -> str:
+    scale = float(2**bits)
+    q = f"floor({v} * {scale} / {span})"
+    return (
+        f"(CASE WHEN {v} < {q} * {span} / {scale} THEN {q} - 1 "
+        f"WHEN {v} >= ({q} + 1) * {span} / {scale} THEN {q} + 1 ELSE {q} END)"
+    )

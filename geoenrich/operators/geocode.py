@@ -187,3 +187,126 @@ def quota_plan(pending: DataFrame, daily_quota: int = DAILY_QUOTA) -> DataFrame:
         "rank",
         (F.floor((F.col("rank") - 1) / daily_quota) + 1).cast("int").alias("day_no"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Incremental address cache
+# ---------------------------------------------------------------------------
+
+CACHE_COLUMNS = ["address", "lat", "lng", "last_outcome", "last_requested_at", "n_requests"]
+
+
+def _batch_state(parsed: DataFrame) -> DataFrame:
+    """Cache rows for one batch of parsed replies, with the keys needed to merge them."""
+    point_order = F.when(F.col("outcome") == "ok", F.struct("requested_at", "request_id", "lat", "lng"))
+    return parsed.groupBy("address").agg(
+        F.max(point_order).alias("_p"),
+        F.max(F.struct("requested_at", "request_id", "outcome")).alias("_a"),
+        F.count(F.lit(1)).alias("n_requests"),
+    )
+
+
+def empty_cache(spark) -> DataFrame:
+    """A cache with no address yet (the state before the first merge)."""
+    return spark.createDataFrame(
+        [],
+        "address string, _p struct<requested_at: timestamp_ntz, request_id: bigint, lat: double, lng: double>, "
+        "_a struct<requested_at: timestamp_ntz, request_id: bigint, outcome: string>, n_requests bigint",
+    )
+
+
+def merge_into_cache(cache: DataFrame, replies: DataFrame) -> DataFrame:
+    """Upsert a batch of raw replies into ``cache`` (internal layout), idempotently.
+
+    A reply is new to an address only when it is later, by (requested_at,
+    request_id), than the latest reply the cache already merged for that
+    address; replies of a batch merged before are therefore skipped and a
+    replayed batch changes nothing.  Batches must arrive in time order (per
+    day, or per streaming micro-batch of a time-ordered source).
+    """
+    seen = cache.select("address", F.col("_a").alias("_seen"))
+    fresh = (
+        parse_replies(replies)
+        .join(seen, "address", "left")
+        .where(
+            F.col("_seen").isNull()
+            | (F.struct("requested_at", "request_id") > F.struct(F.col("_seen.requested_at"), F.col("_seen.request_id")))
+        )
+        .drop("_seen")
+    )
+    batch = _batch_state(fresh)
+    old = cache.alias("o")
+    new = batch.alias("n")
+    merged = old.join(new, "address", "full_outer")
+    return merged.select(
+        "address",
+        F.greatest(F.col("o._p"), F.col("n._p")).alias("_p"),
+        F.greatest(F.col("o._a"), F.col("n._a")).alias("_a"),
+        (F.coalesce(F.col("o.n_requests"), F.lit(0)) + F.coalesce(F.col("n.n_requests"), F.lit(0))).alias("n_requests"),
+    )
+
+
+def cache_view(cache: DataFrame) -> DataFrame:
+    """The public columns of a cache in internal layout."""
+    return cache.select(
+        "address",
+        F.col("_p.lat").alias("lat"),
+        F.col("_p.lng").alias("lng"),
+        F.col("_a.outcome").alias("last_outcome"),
+        F.col("_a.requested_at").alias("last_requested_at"),
+        "n_requests",
+    )
+
+
+# ---------------------------------------------------------------------------
+# Backfill with provenance and accuracy
+# ---------------------------------------------------------------------------
+
+
+def city_centroids(cleaned: DataFrame) -> DataFrame:
+    """Mean point per exact (country, city) over rows with a valid point."""
+    from geoenrich.functions.geo import is_valid_point
+
+    return (
+        cleaned.where(is_valid_point("lat", "lng"))
+        .groupBy("country", "city")
+        .agg(F.avg("lat").alias("_c_lat"), F.avg("lng").alias("_c_lng"))
+    )
+
+
+def backfill_with_source(cleaned: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Backfill from the lookup, then from city centroids, recording each point's source.
+
+    ``source`` is 'given' for rows that had both coordinates, 'geocoded' when
+    the lookup filled them, 'city_centroid' when the city's mean point did,
+    and 'none' otherwise.  Only incomplete rows meet the lookup and centroid
+    joins; centroids come from the cleaned rows' valid points.
+    """
+    cols = cleaned.columns
+    complete, incomplete = split_complete(cleaned)
+    given = complete.withColumn("source", F.lit("given"))
+    filled = backfill_coordinates(incomplete, lookup)
+    geocoded, still = split_complete(filled)
+    geocoded = geocoded.withColumn("source", F.lit("geocoded"))
+    centroids = city_centroids(cleaned)
+    by_city = still.join(centroids, ["country", "city"], "left").select(
+        *[c for c in cols if c not in ("lat", "lng")],
+        F.col("_c_lat").alias("lat"),
+        F.col("_c_lng").alias("lng"),
+        F.when(F.col("_c_lat").isNotNull(), F.lit("city_centroid")).otherwise(F.lit("none")).alias("source"),
+    )
+    return given.unionByName(geocoded).unionByName(by_city.select(*cols, "source"))
+
+
+def geocode_accuracy(cleaned: DataFrame, hits: DataFrame) -> DataFrame:
+    """Distance from rows' own valid points to their address's geocoded point, per address."""
+    from geoenrich.functions.geo import haversine_km, is_valid_point
+
+    rows = cleaned.where(is_valid_point("lat", "lng")).select(
+        build_address().alias("address"), "lat", "lng"
+    ).where(F.col("address").isNotNull())
+    h = hits.select("address", F.col("lat").alias("_h_lat"), F.col("lng").alias("_h_lng"))
+    d = rows.join(h, "address").withColumn("_km", haversine_km("lat", "lng", "_h_lat", "_h_lng"))
+    return d.groupBy("address").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("_km").alias("mean_km"), F.max("_km").alias("max_km")
+    )

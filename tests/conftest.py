@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from collections import Counter
 
 import duckdb
 import pytest
@@ -59,35 +58,55 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        r = round(v, digits)
-        return 0.0 if r == 0 else r
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
+def _is_float(v) -> bool:
+    return isinstance(v, float)
 
 
-def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
+def _split(row):
+    """(exact part, float part) of a row; NaN and signed zero are normalised."""
+    exact, floats = [], []
+    for v in row:
+        if _is_float(v):
+            if math.isnan(v):
+                exact.append("NaN")
+            else:
+                exact.append("<f>")
+                floats.append(0.0 if v == 0 else v)
+        elif isinstance(v, (list, tuple)):
+            exact.append(tuple(v))
+        else:
+            exact.append(v)
+    return tuple(exact), tuple(floats)
 
 
-def assert_same_rows(spark_rows, duck_rows, digits: int = 6):
-    """Multiset equality of two row lists, floats rounded to ``digits`` places."""
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in spark_rows)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in duck_rows)
-    missing = b - a
-    extra = a - b
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
-    )
+def rows_of(df) -> list[tuple]:
+    return [tuple(r) for r in df.collect()]
 
 
-def compare_with_sql(df, tables_dir: str, sql: str, digits: int = 6):
+def assert_same_rows(spark_rows, duck_rows, rel: float = 1e-9, abs_tol: float = 1e-6):
+    """Multiset equality of two row lists; floats compared with a tolerance."""
+    assert len(spark_rows) == len(duck_rows), f"{len(spark_rows)} rows, expected {len(duck_rows)}"
+    groups_a: dict = {}
+    groups_b: dict = {}
+    for r in spark_rows:
+        k, f = _split(r)
+        groups_a.setdefault(k, []).append(f)
+    for r in duck_rows:
+        k, f = _split(r)
+        groups_b.setdefault(k, []).append(f)
+    missing = [k for k in groups_b if k not in groups_a or len(groups_a[k]) != len(groups_b[k])]
+    extra = [k for k in groups_a if k not in groups_b]
+    assert not missing and not extra, f"e.g. missing {missing[:3]} extra {extra[:3]}"
+    for k, fb in groups_b.items():
+        fa = sorted(groups_a[k])
+        fb = sorted(fb)
+        for x, y in zip(fa, fb):
+            for u, v in zip(x, y):
+                assert math.isclose(u, v, rel_tol=rel, abs_tol=abs_tol), (k, x, y)
+
+
+def compare_with_sql(df, tables_dir: str, sql: str):
     expected = duck(tables_dir).sql(sql).fetchall()
     actual = rows_of(df)
     assert [f.name for f in df.schema.fields] == list(duck(tables_dir).sql(sql).columns)
-    assert_same_rows(actual, expected, digits)
+    assert_same_rows(actual, expected)

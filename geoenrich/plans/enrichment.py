@@ -250,3 +250,101 @@ RESTAURANTS_WITH_GEOHASH_SQL = (
 WEATHER_ONE_PER_CELL_DAY_SQL = _c.with_ctes(
     _c.KEPT_WEATHER_CTE, body="SELECT geohash, wthr_date, lat, lng, avg_tmpr_f, avg_tmpr_c FROM kept_weather"
 )
+
+
+def enriched_rows_sql(weather_where: str | None = None) -> str:
+    """Reference SQL of the full job, optionally over weather rows passing ``weather_where``."""
+    kept = _c.KEPT_WEATHER_CTE
+    if weather_where:
+        kept = kept.replace("FROM weather\n", f"FROM weather WHERE {weather_where}\n", 1)
+    return _c.with_ctes(
+        _c.CLEANED_CTE, _c.PARSED_REPLIES_CTE, _c.BEST_HITS_CTE, _c.BACKFILLED_CTE, _c.GEOHASHED_CTE, kept,
+        body=_c.ENRICHED_SELECT,
+    )
+
+
+_WINDOW = "make_date(year, month, day) BETWEEN DATE '2017-09-01' AND DATE '2017-09-07'"
+_SEPTEMBER = "make_date(year, month, day) BETWEEN DATE '2017-09-01' AND DATE '2017-09-30'"
+
+ENRICH_DATE_WINDOW_SQL = enriched_rows_sql(_WINDOW)
+
+PARTIAL_RERUN_SQL = f"""
+WITH first_run AS ({enriched_rows_sql()}),
+second_run AS ({enriched_rows_sql(_SEPTEMBER)})
+SELECT * FROM first_run f
+WHERE NOT EXISTS (
+  SELECT 1 FROM second_run s
+  WHERE s.year IS NOT DISTINCT FROM f.year AND s.month IS NOT DISTINCT FROM f.month AND s.day IS NOT DISTINCT FROM f.day
+)
+UNION ALL SELECT * FROM second_run"""
+
+_GEOHASHED_CTES = [_c.CLEANED_CTE, _c.PARSED_REPLIES_CTE, _c.BEST_HITS_CTE, _c.BACKFILLED_CTE, _c.GEOHASHED_CTE]
+_ENRICHED_CTES = _GEOHASHED_CTES + [_c.KEPT_WEATHER_CTE, f"\nenriched AS ({_c.ENRICHED_SELECT})"]
+
+STAGE_ROW_COUNTS_SQL = _c.with_ctes(
+    *_ENRICHED_CTES,
+    body="""SELECT 'loaded' AS stage, count(*) AS n_rows FROM restaurants
+UNION ALL SELECT 'deduplicated', count(*) FROM (SELECT DISTINCT * FROM restaurants)
+UNION ALL SELECT 'cleaned', count(*) FROM cleaned
+UNION ALL SELECT 'to_geocode', count(*) FROM cleaned WHERE lat IS NULL OR lng IS NULL
+UNION ALL SELECT 'backfilled', count(*) FROM backfilled
+UNION ALL SELECT 'geohashed', count(*) FROM geohashed
+UNION ALL SELECT 'weather_loaded', count(*) FROM weather
+UNION ALL SELECT 'weather_deduplicated', count(*) FROM kept_weather
+UNION ALL SELECT 'joined', count(*) FROM enriched""",
+)
+
+GEOHASH_COVERAGE_SQL = _c.with_ctes(
+    *_GEOHASHED_CTES,
+    body="SELECT count(geohash) AS n_with, count(*) FILTER (WHERE geohash IS NULL) AS n_without FROM geohashed",
+)
+
+KEY_PRESERVATION_SQL = _c.with_ctes(
+    *_ENRICHED_CTES,
+    body="""SELECT b.n AS ids_before, a.n AS ids_after, l.n AS ids_lost, l.n = 0 AS preserved FROM
+  (SELECT count(DISTINCT id) AS n FROM geohashed) b,
+  (SELECT count(DISTINCT id) AS n FROM enriched) a,
+  (SELECT count(*) AS n FROM (SELECT DISTINCT id FROM geohashed WHERE id IS NOT NULL
+                              EXCEPT SELECT DISTINCT id FROM enriched)) l""",
+)
+
+GRAIN_UNIQUENESS_SQL = _c.with_ctes(
+    *_ENRICHED_CTES,
+    body="""SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows, count(*) AS n_keys,
+       count(*) FILTER (WHERE n > 1) AS n_repeated_keys, coalesce(sum(n), 0) = count(*) AS "unique"
+FROM (SELECT id, wthr_date, count(*) AS n FROM enriched GROUP BY id, wthr_date)""",
+)
+
+PREVIEW_SQL = _c.with_ctes(
+    *_ENRICHED_CTES,
+    body="SELECT * FROM enriched ORDER BY "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in ["id", "wthr_date"] + [c for c in ENRICHED_COLUMNS if c not in ("id", "wthr_date")])
+    + " LIMIT 20",
+)
+
+PARTITION_COUNTS_SQL = _c.with_ctes(
+    *_ENRICHED_CTES,
+    body="""SELECT year, month, day, count(*) AS n_rows, count(wthr_lng) AS n_matched, count(DISTINCT id) AS n_ids
+FROM enriched GROUP BY year, month, day""",
+)
+
+UNMATCHED_SQL = _c.with_ctes(
+    *_GEOHASHED_CTES,
+    _c.KEPT_WEATHER_CTE,
+    body=f"""SELECT {_c.RESTAURANT_COLS}, geohash, 'no_geohash' AS reason FROM geohashed WHERE geohash IS NULL
+UNION ALL
+SELECT {_c.RESTAURANT_COLS}, geohash, 'no_weather_in_cell' FROM geohashed g
+WHERE geohash IS NOT NULL AND NOT EXISTS (SELECT 1 FROM weather_cells w WHERE w.cell = g.geohash)""",
+)
+
+RESTAURANTS_PER_CELL_SQL = _c.with_ctes(
+    *_GEOHASHED_CTES,
+    body="""SELECT geohash, count(*) AS n_rows, count(DISTINCT id) AS n_ids, count(DISTINCT franchise_id) AS n_franchises
+FROM geohashed WHERE geohash IS NOT NULL GROUP BY geohash""",
+)
+
+FILL_DEFAULTS_SQL = _c.with_ctes(
+    _c.CLEANED_CTE,
+    body="""SELECT id, franchise_id, franchise_name, restaurant_franchise_id, country, city,
+       coalesce(lat, 0.0) AS lat, coalesce(lng, 0.0) AS lng FROM cleaned""",
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.sources.scratch import checkpoint_root
+from geoenrich.sources.scratch import ensure_checkpoint_dir
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -19,9 +19,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     lineage stays one round deep and a lost executor costs one round.  The
     driver only ever sees the count of changed labels.
     """
-    sc = edges.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(edges.sparkSession))
+    ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     # a self-loop (src = dst) only declares a vertex; it carries no label
     labels = both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoenrich.sources.scratch import ensure_checkpoint_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -34,12 +36,3 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return ranked.withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_row") + 1).drop(
         "_mid", "_part", "_row", "_off"
     )
-
-
-def ensure_checkpoint_dir(spark) -> None:
-    """Use the session's ``spark.checkpoint.dir``; a local session without one gets a fresh folder."""
-    from geoenrich.sources.scratch import checkpoint_root
-
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))

@@ -13,7 +13,7 @@ from geoenrich.functions.text import build_address_sql
 from geoenrich.operators import clean as clean_ops
 from geoenrich.operators import geocode as geo
 from geoenrich.plans import reference_ctes as _c
-from geoenrich.sources.scratch import checkpoint_root
+from geoenrich.sources.scratch import ensure_checkpoint_dir
 from geoenrich.sources.tables import geocode_replies, restaurants
 
 
@@ -102,9 +102,7 @@ def merge_cache_by_day(spark: SparkSession, replies: DataFrame, replay_each_day:
     the current day.  ``replay_each_day`` merges every day a second time to
     exercise idempotence.  Returns the cache in its public layout.
     """
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
+    ensure_checkpoint_dir(spark)
     dated = replies.withColumn("_day", F.to_date("requested_at"))
     # the list of days is as long as the period, not as the data
     days = [r["_day"] for r in dated.select("_day").distinct().orderBy("_day").collect()]

@@ -34,3 +34,21 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused location under the checkpoint root for one run's files."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``checkpoint()`` at the session's shared checkpoint folder if not yet set."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for small intermediate tables that several later jobs read: the
+    inputs are scanned once, lineage is cut, and a lost executor does not
+    force the inputs to be read again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

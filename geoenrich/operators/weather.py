@@ -47,42 +47,46 @@ def one_per_cell_day(weather: DataFrame, precision: int = 4) -> DataFrame:
 
 
 def unit_mismatch(f: str = "avg_tmpr_f", c: str = "avg_tmpr_c") -> Column:
-    """True when both temperatures are present and disagree by more than the tolerance."""
-    return F.coalesce(
-        F.abs(F.col(c) - (F.col(f) - 32.0) * 5.0 / 9.0) > UNIT_TOLERANCE_C, F.lit(False)
-    )
+    """True when both temperatures are present numbers that disagree by more than the tolerance."""
+    fc, cc = F.col(f), F.col(c)
+    present = fc.isNotNull() & cc.isNotNull() & ~F.isnan(fc) & ~F.isnan(cc)
+    return present & (F.abs(cc - (fc - 32.0) * 5.0 / 9.0) > UNIT_TOLERANCE_C)
 
 
-def usable_observations(weather: DataFrame, precision: int = 4) -> DataFrame:
-    """Observations fit for temperature statistics: ``geohash, lat, lng, obs_date, avg_tmpr_c``.
+def usable_rows(weather: DataFrame, precision: int = 4, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Weather rows fit for temperature statistics, before repeated readings are merged.
 
     Usable means a non-null cell, a valid trimmed ``YYYY-MM-DD`` date, a
     Celsius value that is neither null nor NaN, and no unit mix-up (a null
-    Fahrenheit does not count as a mix-up).  Rows equal in (lat, lng,
-    obs_date, avg_tmpr_c) count once: re-deliveries of one reading are not
-    new evidence.
+    Fahrenheit does not count as a mix-up).  Returns ``geohash, lat, lng,
+    obs_date, avg_tmpr_c`` and the ``keep`` columns.
     """
     c = F.col("avg_tmpr_c")
-    obs = (
-        weather.select(
-            "lat",
-            "lng",
-            "avg_tmpr_f",
-            "avg_tmpr_c",
-            parse_ymd("wthr_date").alias("obs_date"),
-            geohash("lat", "lng", precision).alias("geohash"),
-        )
-        .where(
-            F.col("geohash").isNotNull()
-            & F.col("obs_date").isNotNull()
-            & c.isNotNull()
-            & ~F.isnan(c)
-            & ~unit_mismatch()
-        )
-    )
-    return obs.select("geohash", "lat", "lng", "obs_date", "avg_tmpr_c").dropDuplicates(
-        ["lat", "lng", "obs_date", "avg_tmpr_c"]
+    obs = weather.select(
+        "lat",
+        "lng",
+        "avg_tmpr_f",
+        "avg_tmpr_c",
+        parse_ymd("wthr_date").alias("obs_date"),
+        geohash("lat", "lng", precision).alias("geohash"),
+        *keep,
+    ).where(
+        F.col("geohash").isNotNull()
+        & F.col("obs_date").isNotNull()
+        & c.isNotNull()
+        & ~F.isnan(c)
+        & ~unit_mismatch()
     )
+    return obs.select("geohash", "lat", "lng", "obs_date", "avg_tmpr_c", *keep)
+
+
+def usable_observations(weather: DataFrame, precision: int = 4) -> DataFrame:
+    """Usable observations (see :func:`usable_rows`), each reading counted once.
+
+    Rows equal in (lat, lng, obs_date, avg_tmpr_c) count once: re-deliveries
+    of one reading are not new evidence.
+    """
+    return usable_rows(weather, precision).dropDuplicates(["lat", "lng", "obs_date", "avg_tmpr_c"])
 
 
 def daily_cell_stats(usable: DataFrame) -> DataFrame:

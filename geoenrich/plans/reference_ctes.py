@@ -108,7 +108,7 @@ usable_raw AS (
   SELECT DISTINCT geohash, lat, lng, obs_date, avg_tmpr_c FROM usable_raw
   WHERE geohash IS NOT NULL AND obs_date IS NOT NULL AND avg_tmpr_c IS NOT NULL
     AND NOT isnan(avg_tmpr_c)
-    AND NOT coalesce(abs(avg_tmpr_c - (avg_tmpr_f - 32) * 5 / 9) > 0.1, false)
+    AND NOT (avg_tmpr_f IS NOT NULL AND NOT isnan(avg_tmpr_f) AND abs(avg_tmpr_c - (avg_tmpr_f - 32) * 5 / 9) > 0.1)
 ), daily AS (
   SELECT geohash, obs_date, count(*) AS n_obs, min(avg_tmpr_c) AS min_c, max(avg_tmpr_c) AS max_c,
          avg(avg_tmpr_c) AS mean_c

@@ -18,7 +18,7 @@ division rounds and misplaces points that sit just below a grid line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The standard geohash alphabet: digits and lower-case letters without a, i, l, o.
@@ -84,28 +84,67 @@ def _grid_index(v: Column, span: float, bits: int) -> Column:
     return F.when(v < lower, q - 1).when(v >= upper, q + 1).otherwise(q)
 
 
+def _char_layout(c: int, nx: int, ny: int) -> tuple[int, int, int, int, str]:
+    """How character ``c`` draws its five bits from x and y.
+
+    Returns (x shift, x bit count, y shift, y bit count, lookup).  The
+    character's x bits and y bits are each a contiguous run; ``lookup`` maps
+    ``xs * 2**ky + ys`` (the two runs as integers) to the alphabet letter of
+    their interleaving, so a character costs one substring of a 32-letter
+    string instead of five bit tests.
+    """
+    xs_bits = [nx - 1 - k // 2 for k in range(5 * c, 5 * c + 5) if k % 2 == 0]
+    ys_bits = [ny - 1 - k // 2 for k in range(5 * c, 5 * c + 5) if k % 2 == 1]
+    kx, ky = len(xs_bits), len(ys_bits)
+    x_first = (5 * c) % 2 == 0
+    letters = []
+    for xs in range(2**kx):
+        for ys in range(2**ky):
+            xb = [(xs >> (kx - 1 - i)) & 1 for i in range(kx)]
+            yb = [(ys >> (ky - 1 - i)) & 1 for i in range(ky)]
+            order = []
+            for j in range(5):
+                from_x = (j % 2 == 0) == x_first
+                order.append(xb.pop(0) if from_x else yb.pop(0))
+            letters.append(BASE32[int("".join(map(str, order)), 2)])
+    return min(xs_bits), kx, min(ys_bits), ky, "".join(letters)
+
+
 def encode_xy(x: Column | str, y: Column | str, precision: int) -> Column:
     """Spell integer cell coordinates as a geohash string of ``precision`` characters.
 
     Bits are interleaved most significant first, starting with longitude.  The
-    loop runs while the plan is built, so the result is one flat expression.
+    loop runs while the plan is built, so the result is one flat expression
+    that reads each coordinate once per character.
     """
     nx, ny = bit_split(precision)
     x, y = _col(x), _col(y)
-    alphabet = F.lit(BASE32)
     chars = []
     for c in range(precision):
-        index = None
-        for j in range(5):
-            k = 5 * c + j  # position in the interleaved bit string, 0 = most significant
-            src, width = (x, nx) if k % 2 == 0 else (y, ny)
-            shift = width - 1 - k // 2
-            bit = F.shiftleft(F.shiftright(src, shift).bitwiseAND(F.lit(1)), 4 - j)
-            index = bit if index is None else index.bitwiseOR(bit)
-        chars.append(alphabet.substr(index.cast("int") + 1, F.lit(1)))
+        sx, kx, sy, ky, lookup = _char_layout(c, nx, ny)
+        xs = F.shiftright(x, sx).bitwiseAND(F.lit(2**kx - 1))
+        ys = F.shiftright(y, sy).bitwiseAND(F.lit(2**ky - 1))
+        index = (xs * (2**ky) + ys).cast("int")
+        chars.append(F.lit(lookup).substr(index + 1, F.lit(1)))
     return F.concat(*chars)
 
 
+def with_geohash(df: DataFrame, name: str, lat: str = "lat", lng: str = "lng", precision: int = 4) -> DataFrame:
+    """``df`` with a column ``name`` holding the geohash of (lat, lng).
+
+    Same values as :func:`geohash`, but the cell coordinates are computed in
+    their own projection first, so the quantisation runs once per row and the
+    generated code stays small.
+    """
+    gx, gy = f"_{name}_gx", f"_{name}_gy"
+    x, y = cell_xy(lat, lng, precision)
+    return (
+        df.withColumns({gx: x, gy: y})
+        .withColumn(name, encode_xy(gx, gy, precision))
+        .drop(gx, gy)
+    )
+
+
 def geohash(lat: Column | str, lng: Column | str, precision: int = 4) -> Column:
     """The geohash of (lat, lng) with ``precision`` characters, or null (see module doc)."""
     x, y = cell_xy(lat, lng, precision)

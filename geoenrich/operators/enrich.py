@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.dates import parse_ymd
-from geoenrich.functions.geohash import geohash
+from geoenrich.functions.geohash import with_geohash
 from geoenrich.operators.weather import one_per_cell_day
 from geoenrich.schemas import ENRICHED_COLUMNS
 
 
 def add_geohash(sites: DataFrame, precision: int = 4) -> DataFrame:
     """Append ``geohash`` of each row's point; null for unusable points, row count unchanged."""
-    return sites.withColumn("geohash", geohash("lat", "lng", precision))
+    return with_geohash(sites, "geohash", precision=precision)
 
 
 def prefix_collisions(weather: DataFrame, cols=("lat", "lng"), prefix: str = "wthr_") -> DataFrame:
@@ -55,7 +55,7 @@ def weather_for_sites(sites: DataFrame, weather: DataFrame, precision: int = 4)
     cells = sites.select(F.col("geohash").alias("_cell")).where(F.col("_cell").isNotNull()).distinct()
     if 32**precision <= 2**20:
         cells = F.broadcast(cells)
-    w = weather.withColumn("_cell", geohash("lat", "lng", precision))
+    w = with_geohash(weather, "_cell", precision=precision)
     return w.join(cells, "_cell", "left_semi").drop("_cell")
 
 

@@ -246,6 +246,20 @@ def merge_into_cache(cache: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def build_cache(replies: DataFrame) -> DataFrame:
+    """The cache (internal layout) that merging ``replies`` day by day, in day order, ends with.
+
+    A day's merge keeps per address the greatest (requested_at, request_id)
+    marks and adds the request counts.  Both are associative and commutative,
+    and every reply of a later day is later than all of an earlier day's, so
+    the ordered fold over days equals one aggregate over all replies.  Spark
+    runs it as a partial aggregate on every task followed by one shuffle of
+    small per-address states, so an address holding a third of all replies
+    costs one row per task, not a third of the data in one task.
+    """
+    return _batch_state(parse_replies(replies))
+
+
 def cache_view(cache: DataFrame) -> DataFrame:
     """The public columns of a cache in internal layout."""
     return cache.select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.functions.dates import folder_date, parse_ymd
-from geoenrich.functions.geohash import geohash
+from geoenrich.functions.geohash import valid_point, with_geohash
 
 # Largest |C - (F - 32) * 5 / 9| accepted before a reading counts as a unit mix-up.
 UNIT_TOLERANCE_C = 0.1
@@ -18,7 +18,7 @@ PERIOD_END = "2017-10-31"
 
 def with_cell(weather: DataFrame, precision: int = 4, name: str = "geohash") -> DataFrame:
     """Append the geohash of each observation point."""
-    return weather.withColumn(name, geohash("lat", "lng", precision))
+    return with_geohash(weather, name, precision=precision)
 
 
 def _nulls_last(c: str) -> list[Column]:
@@ -62,21 +62,17 @@ def usable_rows(weather: DataFrame, precision: int = 4, keep: tuple[str, ...] =
     obs_date, avg_tmpr_c`` and the ``keep`` columns.
     """
     c = F.col("avg_tmpr_c")
+    # cheap tests first; a point has a geohash exactly when it is valid
     obs = weather.select(
-        "lat",
-        "lng",
-        "avg_tmpr_f",
-        "avg_tmpr_c",
-        parse_ymd("wthr_date").alias("obs_date"),
-        geohash("lat", "lng", precision).alias("geohash"),
-        *keep,
+        "lat", "lng", "avg_tmpr_f", "avg_tmpr_c", parse_ymd("wthr_date").alias("obs_date"), *keep
     ).where(
-        F.col("geohash").isNotNull()
+        valid_point("lat", "lng")
         & F.col("obs_date").isNotNull()
         & c.isNotNull()
         & ~F.isnan(c)
         & ~unit_mismatch()
     )
+    obs = with_geohash(obs, "geohash", precision=precision)
     return obs.select("geohash", "lat", "lng", "obs_date", "avg_tmpr_c", *keep)
 
 

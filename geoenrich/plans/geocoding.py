@@ -116,8 +116,13 @@ def merge_cache_by_day(spark: SparkSession, replies: DataFrame, replay_each_day:
 
 
 def geocode_cache_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The address cache after merging all replies day by day."""
-    return merge_cache_by_day(spark, geocode_replies(spark, tables_dir))
+    """The address cache after merging all replies day by day.
+
+    Built in one pass (:func:`geoenrich.operators.geocode.build_cache`), which
+    equals the day-ordered fold of :func:`merge_cache_by_day`; daily runs
+    afterwards add each new day with :func:`geoenrich.operators.geocode.merge_into_cache`.
+    """
+    return geo.cache_view(geo.build_cache(geocode_replies(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------------------

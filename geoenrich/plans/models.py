@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.functions.dates import parse_ymd
-from geoenrich.functions.geohash import geohash
+from geoenrich.functions.geohash import with_geohash
 from geoenrich.operators import temperature_model as tm
 from geoenrich.operators.weather import usable_observations
 from geoenrich.sources.scratch import materialize
@@ -67,12 +67,12 @@ def missing_temperature_imputation(spark: SparkSession, tables_dir: str) -> Data
     """Predicted Celsius for every weather row whose temperature is missing."""
     w = weather(spark, tables_dir)
     model = tm.fit(daily=materialize(tm.daily_sums(usable_observations(w))))
-    todo = rows_to_fill(w).select(
+    todo = with_geohash(rows_to_fill(w), "geohash").select(
         "lat",
         "lng",
         "wthr_date",
         parse_ymd("wthr_date").alias("obs_date"),
-        geohash("lat", "lng", 4).alias("geohash"),
+        "geohash",
         tm.band("lat").alias("band"),
     )
     return tm.with_prediction(todo, model).select("lat", "lng", "wthr_date", "pred_c")

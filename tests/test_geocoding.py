@@ -9,7 +9,7 @@ from geoenrich.functions.replies import parse_reply
 from geoenrich.functions.text import build_address
 from geoenrich.operators import geocode as geo
 from geoenrich.plans import geocoding as g
-from tests.conftest import compare_with_sql
+from tests.conftest import assert_same_rows, compare_with_sql, rows_of
 
 CASES = [
     ("clean_restaurants", g.CLEANED_RESTAURANTS_SQL),
@@ -32,12 +32,16 @@ def test_against_reference(spark, odd_dir, name, sql):
     compare_with_sql(getattr(g, name)(spark, odd_dir), odd_dir, sql)
 
 
-def test_cache_upsert_and_replay(spark, small_dir):
-    replies = g.geocode_replies(spark, small_dir)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_cache_upsert_and_replay(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    replies = g.geocode_replies(spark, d)
     once = g.merge_cache_by_day(spark, replies)
     twice = g.merge_cache_by_day(spark, replies, replay_each_day=True)
-    compare_with_sql(once, small_dir, g.CACHE_SQL)
-    compare_with_sql(twice, small_dir, g.CACHE_SQL)
+    compare_with_sql(once, d, g.CACHE_SQL)
+    compare_with_sql(twice, d, g.CACHE_SQL)
+    # the one-pass build ends where the day-by-day fold does
+    assert_same_rows(rows_of(g.geocode_cache_upsert(spark, d)), rows_of(once))
 
 
 # Reply bodies below are made up for the test.

@@ -251,6 +251,13 @@ WEATHER_ONE_PER_CELL_DAY_SQL = _c.with_ctes(
     _c.KEPT_WEATHER_CTE, body="SELECT geohash, wthr_date, lat, lng, avg_tmpr_f, avg_tmpr_c FROM kept_weather"
 )
 
+# Restaurant rows as delivered (no cleaning or backfill) joined to their cell's weather.
+RAW_ENRICHED_ROWS_SQL = _c.with_ctes(
+    f"\ngeohashed AS (\n  {RESTAURANTS_WITH_GEOHASH_SQL}\n)",
+    _c.KEPT_WEATHER_CTE,
+    body=_c.ENRICHED_SELECT,
+)
+
 
 def enriched_rows_sql(weather_where: str | None = None) -> str:
     """Reference SQL of the full job, optionally over weather rows passing ``weather_where``."""

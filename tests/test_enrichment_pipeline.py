@@ -14,13 +14,10 @@ def test_full_job_matches_reference(spark, request, folder):
     compare_with_sql(enrichment.run_all_jobs(spark, d), d, enrichment.ENRICHED_ROWS_SQL)
 
 
-def test_enrich_with_weather_matches_reference(spark, small_dir):
-    sql = enrichment.ENRICHED_ROWS_SQL.replace("FROM geohashed g", "FROM raw_geohashed g").replace(
-        "\nSELECT g.id",
-        f", raw_geohashed AS ({enrichment.RESTAURANTS_WITH_GEOHASH_SQL})\nSELECT g.id",
-        1,
-    )
-    compare_with_sql(enrichment.enrich_with_weather(spark, small_dir), small_dir, sql)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_enrich_with_weather_matches_reference(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    compare_with_sql(enrichment.enrich_with_weather(spark, d), d, enrichment.RAW_ENRICHED_ROWS_SQL)
 
 
 def test_weather_one_per_cell_day(spark, odd_dir):

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from geoenrich.sources.scratch import fresh_dir
 from geoenrich.sources.tables import read_table
 
 #: Terms are hashed to so many places, whatever the corpus holds.
@@ -94,29 +95,33 @@ def readable(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "").cast("string")
 
 
-def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``next``, a struct of ``columns`` of the row with the next higher ``doc_id``; the last row gets the first.
+def in_ranges(docs: DataFrame) -> DataFrame:
+    """Deal ``doc_id, text`` into ranges of ids (``_range``), with the first row of each also at the end of the one before.
 
-    Ids are sorted in ranges; the first row of each range is also sent to the
-    end of the range before it.  Equal ids follow each other by text, null
-    ids come first.
+    The copies are marked ``_guest``; the last range gets the first of all.
+    The table of first rows is written out, so the join knows its size and
+    moves texts only where it is too large to send everywhere.
     """
-    rows = rows.withColumn("_range", F.coalesce(F.floor(F.col("doc_id") / RANGE), F.lit(-(1 << 62)))).withColumn("_guest", F.lit(False))
+    rows = docs.withColumn("_range", F.coalesce(F.floor(F.col("doc_id") / RANGE), F.lit(-(1 << 62))))
     everything = W.orderBy("_range").rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
     firsts = rows.groupBy("_range").agg(F.min(F.struct("doc_id", F.xxhash64("text").alias("content"))).alias("_first"))
     before = F.coalesce(F.lag("_range").over(W.orderBy("_range")), F.max("_range").over(everything))
-    firsts = firsts.withColumn("_to", before)
-    guests = (
-        rows.join(firsts, "_range")
-        .where(F.col("doc_id").eqNullSafe(F.col("_first.doc_id")) & (F.xxhash64("text") == F.col("_first.content")))
-        .withColumn("_range", F.col("_to")).withColumn("_guest", F.lit(True)).drop("_first", "_to")
+    path = fresh_dir(docs.sparkSession, "firsts")
+    firsts.withColumn("_to", before).write.parquet(path)
+    first = F.col("doc_id").eqNullSafe(F.col("_first.doc_id")) & (F.xxhash64("text") == F.col("_first.content"))
+    guests = rows.join(docs.sparkSession.read.parquet(path), "_range").where(first)
+    return rows.withColumn("_guest", F.lit(False)).unionByName(
+        guests.select(*docs.columns, F.col("_to").alias("_range"), F.lit(True).alias("_guest"))
     )
+
+
+def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next``, a struct of ``columns`` of the row with the next higher ``doc_id``; the last row gets the first.
+
+    ``rows`` come from ``in_ranges``.  Equal ids follow each other by text, null ids come first.
+    """
     order = W.partitionBy("_range").orderBy("_guest", "doc_id", F.xxhash64("text"))
-    return (
-        rows.unionByName(guests)
-        .withColumn("next", F.lead(F.struct(*columns)).over(order))
-        .where(~F.col("_guest")).drop("_range", "_guest")
-    )
+    return rows.withColumn("next", F.lead(F.struct(*columns)).over(order)).where(~F.col("_guest")).drop("_range", "_guest")
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -127,7 +132,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     band = lexicon(docs)
-    rows = with_next(docs.withColumn("hashes", fingerprint(F.col("text"), band)), ["text", "hashes"])
+    rows = with_next(in_ranges(docs).withColumn("hashes", fingerprint(F.col("text"), band)), ["text", "hashes"])
     n_chars = F.length("text")
     half = F.floor(n_chars / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n_chars - half), F.substring(F.col("next.text"), F.lit(1), half))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geoenrich.sources.scratch import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of ``edges`` (columns ``src``, ``dst``) with the smallest vertex
     of its component.
 
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     # a self-loop (src = dst) only declares a vertex; it carries no label
     labels = both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         offers = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
         new = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label"))
         # shortcut: adopt the label of your label, which halves long chains every round
@@ -36,4 +36,3 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")

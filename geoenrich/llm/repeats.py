@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm.words import mix
+from geoenrich.llm.words import among, mix, pack, unpack
 from geoenrich.sources.tables import read_table
 
 LENGTH, GRAM = 50, 16
@@ -28,7 +28,9 @@ LENGTH, GRAM = 50, 16
 SPAN = LENGTH - GRAM + 1
 CONTEXT = SPAN - 1 + LENGTH
 #: One task looks up the anchors, and one compares the suffixes, of about this many bytes of text.
-ANCHOR_BYTES, SUFFIX_BYTES = 1 << 26, 1 << 24
+ANCHOR_BYTES, SUFFIX_BYTES = 1 << 24, 1 << 23
+#: Contexts that a task gathers before it sends them on.
+GATHERED = 100_000
 #: Suffix strings that are indexed at a time.
 BATCH = 1 << 14
 #: Stands for what lies beyond a text; UTF-8 has no such byte.
@@ -85,34 +87,29 @@ def repeated_anchors(docs: DataFrame, slices: int) -> DataFrame:
             first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
             single = first & np.append(first[1:], True)[: len(keys)]
             row = rows["row"].to_numpy()
-            # known here to occur again: only one of each goes on, for the sake of other tasks
-            yield pd.DataFrame({"slice": [-1], "keys": [b""], "rows": [row[owner[~single]].tobytes()], "positions": [position[~single].tobytes()]})
+            # known here to occur again: listed without keys, and only one of each is looked up for the sake of other tasks
+            known = (int(row[0]) % slices, pack(keys[:0].astype(np.uint32)), pack(owner[~single]), pack(position[~single]), row.tobytes())
             position[~single] = np.uint32(0xFFFFFFFF)
             keys, position, owner = keys[first], position[first], owner[first]
             edges = np.searchsorted(_slices(keys, slices), np.arange(1, slices))
             parts = zip(*(np.split(x, edges) for x in (keys.astype(np.uint32), owner, position)))
             yield pd.DataFrame(
-                [(i, k.tobytes(), row[o].tobytes(), p.tobytes()) for i, (k, o, p) in enumerate(parts)],
-                columns=["slice", "keys", "rows", "positions"],
+                [known] + [(i, pack(np.diff(k, prepend=k[:1] * 0)), pack(o), pack(p), row.tobytes()) for i, (k, o, p) in enumerate(parts)],
+                columns=["slice", "keys", "owners", "positions", "rows"],
             )
 
     def look_up(rows: pd.DataFrame) -> pd.DataFrame:
-        row = np.concatenate([np.frombuffer(x, np.int64) for x in rows["rows"]])
-        position = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["positions"]])
-        keys = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["keys"]])
-        _, place, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        again = (counts[place] > 1) & (position != 0xFFFFFFFF)
-        return pd.DataFrame({"row": row[again], "position": position[again].astype(np.int64)})
-
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for row, position in zip(rows["rows"], rows["positions"]):
-                yield pd.DataFrame({"row": np.frombuffer(row, np.int64), "position": np.frombuffer(position, np.uint32).astype(np.int64)})
+        row = [np.frombuffer(r, np.int64)[unpack(o, np.uint32)] for r, o in zip(rows["rows"], rows["owners"])]
+        position = [unpack(x, np.uint32) for x in rows["positions"]]
+        keys = [np.cumsum(unpack(x, np.uint32), dtype=np.uint32) for x in rows["keys"]]
+        ordered = np.sort(np.concatenate(keys))
+        again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        chosen = [(among(k, again) & (p != 0xFFFFFFFF)) if len(k) else np.ones(len(p), bool) for k, p in zip(keys, position)]
+        row, position = (np.concatenate([x[c] for x, c in zip(side, chosen)]) for side in (row, position))
+        return pd.DataFrame({"row": row, "position": position.astype(np.int64)})
 
-    sent = docs.select("row", "text").mapInPandas(send, "slice int, keys binary, rows binary, positions binary")
-    within = sent.where("slice < 0").select("rows", "positions").mapInPandas(unpack, "row long, position long")
-    across = sent.where("slice >= 0").groupBy("slice").applyInPandas(look_up, "row long, position long")
-    return within.unionByName(across)
+    sent = docs.select("row", "text").mapInPandas(send, "slice int, keys binary, owners binary, positions binary, rows binary")
+    return sent.groupBy("slice").applyInPandas(look_up, "row long, position long")
 
 
 class SuffixLevels:
@@ -122,8 +119,11 @@ class SuffixLevels:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, suffixes: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """Index a batch and tell which of its suffixes some smaller document has."""
-        order = np.lexsort((documents, suffixes))
+        """Index a batch and tell which of its suffixes some smaller document has.
+
+        Documents ascend within a batch and from batch to batch, so a stable sort puts the least first.
+        """
+        order = np.argsort(suffixes, kind="stable")
         ordered, owner = suffixes[order], documents[order]
         first = np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]
         known, least = ordered[first], owner[first]
@@ -136,7 +136,7 @@ class SuffixLevels:
         while self.levels and len(self.levels[-1][0]) <= 2 * len(known):
             keys, owners = self.levels.pop()
             keys, owners = np.concatenate([keys, known]), np.concatenate([owners, least])
-            order = np.lexsort((owners, keys))
+            order = np.argsort(keys, kind="stable")
             keys, owners = keys[order], owners[order]
             first = np.append(True, keys[1:] != keys[:-1])
             known, least = keys[first], owners[first]
@@ -146,8 +146,24 @@ class SuffixLevels:
 
 
 def seen_before(contexts: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """For the bytes around each anchor, which of the ``SPAN`` strings there a smaller document has too."""
-    index, seen = SuffixLevels(), np.zeros((len(contexts), SPAN), bool)
+    """For the bytes around each anchor, which of the ``SPAN`` strings there a smaller document has too.
+
+    Equal surroundings are indexed once, for the least document; all later ones have been seen whole.
+    """
+    whole = np.concatenate(
+        [(_BYTE_VALUE[contexts[i : i + BATCH]] * _POWERS).sum(axis=1) for i in range(0, len(contexts), BATCH)] or [np.empty(0, np.uint64)]
+    )
+    order = np.lexsort((documents, whole))
+    first = np.append(True, whole[order][1:] != whole[order][:-1])[: len(order)]
+    chosen, group = order[first], np.empty(len(order), np.int64)
+    group[order] = np.cumsum(first) - 1
+    seen, inside = _seen(contexts[chosen], documents[chosen])
+    return np.where((documents > documents[chosen][group])[:, None], inside[group], seen[group])
+
+
+def _seen(contexts: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings a smaller document has, and which lie inside their text."""
+    index, seen, within = SuffixLevels(), *np.zeros((2, len(contexts), SPAN), bool)
     order = np.argsort(documents, kind="stable")
     for start in range(0, len(order), BATCH):
         some = order[start : start + BATCH]
@@ -158,8 +174,8 @@ def seen_before(contexts: np.ndarray, documents: np.ndarray) -> np.ndarray:
         inside = outside[:, LENGTH:] == outside[:, :-LENGTH]
         found = np.zeros(inside.shape, bool)
         found[inside] = index.add(strings[inside], np.broadcast_to(documents[some][:, None], inside.shape)[inside])
-        seen[some] = found
-    return seen
+        seen[some], within[some] = found, inside
+    return seen, within
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -176,38 +192,47 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     placed = repeated_anchors(docs, anchor_slices).groupBy("row").agg(F.collect_set("position").alias("positions"))
 
     def surround(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple] = []
+        gathered = 0
+
+        def send() -> pd.DataFrame:
+            lengths = [len(f[0]) for f in found]
+            contexts, position = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+            document, row = (np.repeat(np.array([f[i] for f in found], np.int64), lengths) for i in (2, 3))
+            grams = np.ascontiguousarray(contexts[:, SPAN - 1 : SPAN - 1 + GRAM]).view(np.uint64)
+            part = _slices(mix(grams[:, 0] + mix(grams[:, 1])), suffix_slices)
+            order = np.argsort(part, kind="stable")
+            edges = np.searchsorted(part[order], np.arange(1, suffix_slices))
+            parts = zip(*(np.split(x[order], edges) for x in (contexts, position, document, row)))
+            return pd.DataFrame(
+                [(i, pack(c.ravel()), pack(p), pack(d), pack(r)) for i, (c, p, d, r) in enumerate(parts) if len(p)],
+                columns=["slice", "contexts", "positions", "documents", "rows"],
+            )
+
         for rows in batches:
-            parts: dict[int, list] = {}
-            for doc_id, text, row, positions in rows[["order", "text", "row", "positions"]].itertuples(index=False):
-                data = _bytes(text)
+            for document, text, row, positions in rows[["order", "text", "row", "positions"]].itertuples(index=False):
+                padded = np.pad(_bytes(text), (SPAN - 1, LENGTH), constant_values=OUTSIDE)
+                windows = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)
                 positions = np.sort(np.asarray(positions, np.int64))
-                padded = np.pad(data, (SPAN - 1, LENGTH), constant_values=OUTSIDE)
-                around = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT)[positions]
-                grams = np.ascontiguousarray(around[:, SPAN - 1 : SPAN - 1 + GRAM]).view(np.uint64)
-                part = _slices(mix(grams[:, 0] + mix(grams[:, 1])), suffix_slices)
-                for i in np.unique(part):
-                    mine = part == i
-                    parts.setdefault(int(i), []).append((around[mine], positions[mine], doc_id, row))
-            for i, found in parts.items():
-                lengths = [len(p) for _, p, _, _ in found]
-                yield pd.DataFrame(
-                    {
-                        "slice": [i],
-                        "contexts": [np.concatenate([c for c, _, _, _ in found]).tobytes()],
-                        "positions": [np.concatenate([p for _, p, _, _ in found]).tobytes()],
-                        "documents": [np.repeat(np.array([d for _, _, d, _ in found], np.int64), lengths).tobytes()],
-                        "rows": [np.repeat(np.array([r for _, _, _, r in found], np.int64), lengths).tobytes()],
-                    }
-                )
+                for start in range(0, len(positions), GATHERED):
+                    some = positions[start : start + GATHERED]
+                    found.append((windows[some], some, document, row))
+                    gathered += len(some)
+                    if gathered >= GATHERED:
+                        yield send()
+                        found.clear()
+                        gathered = 0
+        if found:
+            yield send()
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        contexts = np.concatenate([np.frombuffer(c, np.uint8) for c in rows["contexts"]]).reshape(-1, CONTEXT)
-        position, document, row = (np.concatenate([np.frombuffer(x, np.int64) for x in rows[c]]) for c in ("positions", "documents", "rows"))
+        contexts = np.concatenate([unpack(c, np.uint8) for c in rows["contexts"]]).reshape(-1, CONTEXT)
+        position, document, row = (np.concatenate([unpack(x, np.int64) for x in rows[c]]) for c in ("positions", "documents", "rows"))
         seen = np.pad(seen_before(contexts, document), ((0, 0), (1, 1))).view(np.int8)
         change = np.diff(seen, axis=1)
         (own, start), (_, end) = np.nonzero(change == 1), np.nonzero(change == -1)
-        first = position[own] - (SPAN - 1)
-        return pd.DataFrame({"row": row[own], "start": first + start, "end": first + end - 1 + LENGTH})
+        # a span is one number: where it starts, and its length in the last eight bits
+        return pd.DataFrame({"row": row[own], "span": (position[own] - (SPAN - 1) + start) << 8 | (end - start - 1 + LENGTH)})
 
     order = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("order")
     spans = (
@@ -215,9 +240,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .select(order, "text", "row", "positions")
         .mapInPandas(surround, "slice int, contexts binary, positions binary, documents binary, rows binary")
         .groupBy("slice")
-        .applyInPandas(compare, "row long, start long, end long")
+        .applyInPandas(compare, "row long, span long")
         .groupBy("row")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        .agg(F.collect_set("span").alias("spans"))
     )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -225,11 +250,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out = []
             for text, spans in zip(rows.pop("text"), rows.pop("spans")):
                 data = _bytes(text)
-                depth = np.zeros(len(data) + 1, np.int64)
-                if spans is not None:
-                    for span in spans:
-                        depth[span["start"]] += 1
-                        depth[span["end"]] -= 1
+                spans = np.asarray([] if spans is None else spans, np.int64)
+                start, end = spans >> 8, (spans >> 8) + (spans & 255)
+                depth = np.bincount(start, minlength=len(data) + 1) - np.bincount(end, minlength=len(data) + 1)
                 gone = np.cumsum(depth)[:-1] > 0
                 runs = int((np.diff(gone.view(np.int8), prepend=0) == 1).sum())
                 out.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))

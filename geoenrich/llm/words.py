@@ -10,6 +10,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import zstandard
 
 #: Text is handled in blocks of about this many bytes.
 BLOCK_BYTES = 1 << 20
@@ -114,5 +115,30 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     count = len(words) - width + 1
     total = np.full(count, width, np.uint64)
     for i in range(width):
-        total = mix(total * np.uint64(0x9E3779B97F4A7C15) + words[i : i + count])
-    return np.unique(total)
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[i : i + count]
+    return distinct(mix(total))
+
+
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """Sorted distinct numbers."""
+    numbers = np.sort(numbers)
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])[: len(numbers)]]
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in ``known``, which is sorted; quick for few values and many known ones."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, all first bytes first, so that small ones take little room."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.dtype.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    """What ``pack`` was given, as numbers of the same ``kind``."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()

@@ -43,9 +43,11 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
 
     ``single_file`` gives one part file, as downstream tools often expect:
     upstream work stays parallel and only the final write runs in one task.
+    Outer white space of values is kept.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(folder)
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("overwrite").options(**exact).csv(folder)
 
 
 def write_partitioned(

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from geoenrich.llm import jaccard_join
 from geoenrich.llm.jaccard_join import near_duplicates
 from geoenrich.llm.line_dedup import without_boilerplate
 from geoenrich.llm.repeats import without_repeats
@@ -47,7 +48,9 @@ def expected_components(rows: list[tuple]) -> set[tuple]:
     return {(d, len(sets[d]), label[d]) for d in sets}
 
 
-def test_components_match_brute_force(spark):
+@pytest.mark.parametrize("block", [jaccard_join.BLOCK, 2])
+def test_components_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)  # with small blocks, groups of copies are large forests
     rows = made_up_rows()
     found = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {tuple(r) for r in found} == expected_components(rows)

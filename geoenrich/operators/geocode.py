@@ -215,14 +215,13 @@ def empty_cache(spark) -> DataFrame:
     )
 
 
-def merge_into_cache(cache: DataFrame, replies: DataFrame) -> DataFrame:
-    """Upsert a batch of raw replies into ``cache`` (internal layout), idempotently.
+def merge_day_into_cache(cache: DataFrame, replies: DataFrame) -> DataFrame:
+    """Upsert a whole day's raw replies into ``cache`` (internal layout); the same day again changes nothing.
 
     A reply is new to an address only when it is later, by (requested_at,
     request_id), than the latest reply the cache already merged for that
-    address; replies of a batch merged before are therefore skipped and a
-    replayed batch changes nothing.  Batches must arrive in time order (per
-    day, or per streaming micro-batch of a time-ordered source).
+    address.  So days must be complete and come in order; use
+    :func:`merge_into_cache` where parts of a day arrive apart.
     """
     seen = cache.select("address", F.col("_a").alias("_seen"))
     fresh = (
@@ -234,7 +233,15 @@ def merge_into_cache(cache: DataFrame, replies: DataFrame) -> DataFrame:
         )
         .drop("_seen")
     )
-    batch = _batch_state(fresh)
+    return _merge_states(cache, _batch_state(fresh))
+
+
+def merge_into_cache(cache: DataFrame, replies: DataFrame) -> DataFrame:
+    """Upsert raw replies into ``cache`` (internal layout), every one of them, in any order of arrival."""
+    return _merge_states(cache, _batch_state(parse_replies(replies)))
+
+
+def _merge_states(cache: DataFrame, batch: DataFrame) -> DataFrame:
     old = cache.alias("o")
     new = batch.alias("n")
     merged = old.join(new, "address", "full_outer")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,12 +116,8 @@ def in_folder_window(first: str, last: str) -> Column:
     tree the filter prunes whole folders and on a flat file it reaches the
     Parquet reader as pushed filters.
     """
-    import datetime as _dt
-
-    a = _dt.date.fromisoformat(first)
-    b = _dt.date.fromisoformat(last)
-    ymd = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
-    lo = a.year * 10000 + a.month * 100 + a.day
-    hi = b.year * 10000 + b.month * 100 + b.day
-    years = list(range(a.year, b.year + 1))
-    return F.col("year").isin(*years) & ymd.between(lo, hi)
+    a, b = (datetime.date.fromisoformat(d) for d in (first, last))
+    year, month, day = F.col("year"), F.col("month"), F.col("day")
+    from_first = (year > a.year) | ((year == a.year) & ((month > a.month) | ((month == a.month) & (day >= a.day))))
+    to_last = (year < b.year) | ((year == b.year) & ((month < b.month) | ((month == b.month) & (day <= b.day))))
+    return from_first & to_last

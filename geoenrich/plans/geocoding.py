@@ -109,20 +109,27 @@ def merge_cache_by_day(spark: SparkSession, replies: DataFrame, replay_each_day:
     cache = geo.empty_cache(spark)
     for day in days:
         batch = dated.where(F.col("_day") == F.lit(day)).drop("_day")
-        cache = geo.merge_into_cache(cache, batch).checkpoint()
+        cache = geo.merge_day_into_cache(cache, batch).checkpoint()
         if replay_each_day:
-            cache = geo.merge_into_cache(cache, batch).checkpoint()
+            cache = geo.merge_day_into_cache(cache, batch).checkpoint()
     return geo.cache_view(cache)
 
 
 def geocode_cache_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The address cache after merging all replies day by day.
 
-    Built in one pass (:func:`geoenrich.operators.geocode.build_cache`), which
-    equals the day-ordered fold of :func:`merge_cache_by_day`; daily runs
-    afterwards add each new day with :func:`geoenrich.operators.geocode.merge_into_cache`.
+    All days but the last are loaded in one pass (:func:`geoenrich.operators.geocode.build_cache`),
+    which equals the day-ordered fold of :func:`merge_cache_by_day`; the last
+    is upserted as a daily run does it.  Replies without a time belong to no
+    day and are loaded with the first ones.
     """
-    return geo.cache_view(geo.build_cache(geocode_replies(spark, tables_dir)))
+    replies = geocode_replies(spark, tables_dir)
+    day = F.to_date("requested_at")
+    last = replies.agg(F.max(day)).first()[0]
+    if last is None:
+        return geo.cache_view(geo.build_cache(replies))
+    earlier = geo.build_cache(replies.where(day.isNull() | (day < F.lit(last))))
+    return geo.cache_view(geo.merge_day_into_cache(earlier, replies.where(day == F.lit(last))))
 
 
 # ---------------------------------------------------------------------------

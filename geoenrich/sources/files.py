@@ -82,6 +82,15 @@ def write_partitioned(
     )
 
 
+def write_null_partition(df: DataFrame, folder: str, by: list[str] = FOLDER_COLUMNS) -> None:
+    """Replace the rows of ``folder`` whose ``by`` columns are all null with ``df``, also when ``df`` is empty.
+
+    A dynamic overwrite leaves a partition as it was when it has no rows for it.
+    """
+    path = "/".join([folder.rstrip("/"), *(f"{c}=__HIVE_DEFAULT_PARTITION__" for c in by)])
+    df.drop(*by).write.mode("overwrite").parquet(path)
+
+
 def read_partitioned(spark: SparkSession, folder: str, schema: StructType = ENRICHED_SCHEMA) -> DataFrame:
     """Read a partitioned output back with a declared schema.
 

@@ -1,8 +1,8 @@
 """The address cache kept current from geocoder replies read as a stream.
 
-Each micro-batch is upserted into the cache by exact address with
-:func:`geoenrich.operators.geocode.merge_into_cache`, which skips replies
-the cache has already merged; a replayed batch therefore changes nothing.
+Each micro-batch is upserted into the cache by exact address, whatever order
+its replies arrive in.  A replayed batch starts again from the cache of the
+batch before it, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ class GeocodeCacheJob:
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one micro-batch of replies into the cache of the previous batch."""
-        self.last_batch_id = max(getattr(self, "last_batch_id", -1), batch_id)
         spark = batch.sparkSession
         schema = geo.empty_cache(spark).schema
         prev = state.read_previous(spark, self.state_dir, "cache", batch_id, schema)
@@ -55,7 +54,7 @@ class GeocodeCacheJob:
             .start()
         )
         q.awaitTermination()
-        return getattr(self, "last_batch_id", -1)
+        return state.last_batch_id(spark, self.state_dir, "cache")
 
     def result(self, spark: SparkSession, last_batch_id: int) -> DataFrame:
         """The cache, in its public columns, after the given batch."""

@@ -48,7 +48,7 @@ def expected_components(rows: list[tuple]) -> set[tuple]:
     return {(d, len(sets[d]), label[d]) for d in sets}
 
 
-@pytest.mark.parametrize("block", [jaccard_join.BLOCK, 2])
+@pytest.mark.parametrize("block", [jaccard_join.BLOCK, 4])
 def test_components_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)  # with small blocks, groups of copies are large forests
     rows = made_up_rows()

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from geoenrich.sources.scratch import materialize
 from geoenrich.sources.tables import read_table
 
-#: A line on at least this many sites is boilerplate.
-MIN_SITES = 10
+#: A line on at least this many sites is boilerplate.  Few are enough: where most documents come from
+#: one large site, or there are few sites at all, shared lines reach only some of them.
+MIN_SITES = 5
 #: Sketches hold 2^10 registers: a standard error of about 3 %.
 SKETCH_BITS = 10
-#: Estimates within this share of the threshold (over four standard errors) are counted exactly.
-UNSURE = 0.15
+#: Estimates within this share of the threshold (over six standard errors) are counted exactly.
+UNSURE = 0.2
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:

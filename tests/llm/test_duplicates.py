@@ -89,4 +89,12 @@ def test_boilerplate_leaves_all_but_its_first_document(spark):
 
 def test_line_on_too_few_sites_stays(spark):
     rows = [(i, "shared\nline", f"site{i % 9}", None) for i in range(40)]
-    assert {r.n_removed for r in without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()} == {0}
+    assert {r.n_removed for r in without_boilerplate(spark.createDataFrame(rows, SCHEMA), min_sites=10).collect()} == {0}
+
+
+def test_boilerplate_is_found_among_few_sites_and_beside_a_large_one(spark):
+    # two thirds of the rows are from one site; the licence line is on five sites, the greeting on four
+    sites = ["large", "large", "a", "large", "large", "b", "large", "large", "c", "large", "large", "d"]
+    rows = [(i, "Licensed to all\n" + ("Good day\n" if site != "d" else "") + f"own text {i}", site, None) for i, site in enumerate(sites)]
+    found = {r.document.doc_id: r.clean_text for r in without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: text if i == 0 else text.removeprefix("Licensed to all\n") for i, text, *_ in rows}

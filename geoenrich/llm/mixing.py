@@ -48,7 +48,7 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
         .withColumn("_left", F.sum("source_size").over(everything) * share - F.coalesce(F.sum("_bound").over(before), F.lit(0.0)))
         .withColumn("_level", F.col("_left") / F.sum("_weight").over(onward))
         # the level at the first source below its bound holds for all that follow
-        .withColumn("_level", F.min(F.when(F.col("_need") > F.col("_level"), F.struct("_need", "_level"))).over(everything)["_level"])
+        .withColumn("_level", F.min(F.when(F.col("_need") > F.col("_level"), F.struct("_need", "_null", "_source", "_level"))).over(everything)["_level"])
         .withColumn("target", F.least("_bound", F.coalesce(F.col("_level") * F.col("_weight"), F.col("_bound"))))
         .select("_null", "_source", "target")
     )

@@ -6,11 +6,12 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from geoenrich.llm.fingerprints import edited_fingerprints
 from geoenrich.llm.fixity import archive, audit
-from geoenrich.llm.mixing import mix_sources, mixed_documents
+from geoenrich.llm.mixing import mix_sources, mixed_documents, source_targets
 from geoenrich.llm.packing import fill_windows, pack_texts
 from geoenrich.llm.preferences import preference_pairs
 from geoenrich.llm.quality import resampled
@@ -53,6 +54,13 @@ def test_sources_meet_their_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sizes, targets", [((300, 100, 200), (450, 150, 300)), ((1000, 10, 10, 1000), (1495, 20, 20, 1495))])
+def test_sources_of_equal_size_per_weight_meet_their_targets(spark, sizes, targets):
+    sources = spark.createDataFrame([(False, f"s{i}", size) for i, size in enumerate(sizes)], "_null boolean, _source string, source_size long")
+    found = source_targets(sources, weights=(3, 1, 2), share=1.5, most_epochs=2).orderBy("_source").collect()
+    assert [r.target for r in found] == pytest.approx(targets)
+
+
 def test_neighbours_match_sql(spark, odd_dir):
     con = duck(odd_dir)
     con.execute(f"CREATE VIEW embeddings AS FROM '{odd_dir}/embeddings.parquet'")

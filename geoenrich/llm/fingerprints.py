@@ -9,8 +9,10 @@ hash.  So a small edit leaves most hashes as they are, however long the text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ PLACES = 1 << 20
 RAREST, COMMONEST = 0.001, 0.1
 #: Families of lexicon subsets: hashes in a fingerprint.
 FAMILIES = 16
-#: Documents by id in ranges of this many ids; one task sorts a range.
+#: Documents by id in ranges of about this many rows; one task sorts a range.
 RANGE = 4096
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -98,11 +100,16 @@ def readable(hashes: Column) -> Column:
 def in_ranges(docs: DataFrame) -> DataFrame:
     """Deal ``doc_id, text`` into ranges of ids (``_range``), with the first row of each also at the end of the one before.
 
+    Ranges are cut at quantiles, so their number follows the rows, however far apart the ids lie.
     The copies are marked ``_guest``; the last range gets the first of all.
     The table of first rows is written out, so the join knows its size and
     moves texts only where it is too large to send everywhere.
     """
-    rows = docs.withColumn("_range", F.coalesce(F.floor(F.col("doc_id") / RANGE), F.lit(-(1 << 62))))
+    placed = docs.withColumn("_place", F.coalesce("doc_id", F.lit(-(1 << 63))).cast("double"))
+    count = max(2, -(-docs.count() // RANGE))
+    cuts = placed.approxQuantile("_place", [i / count for i in range(1, count)], 0.25 / count) or [0.0]
+    ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_place", outputCol="_range")
+    rows = ranges.transform(placed).drop("_place")
     everything = W.orderBy("_range").rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
     firsts = rows.groupBy("_range").agg(F.min(F.struct("doc_id", F.xxhash64("text").alias("content"))).alias("_first"))
     before = F.coalesce(F.lag("_range").over(W.orderBy("_range")), F.max("_range").over(everything))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from geoenrich.llm import fingerprints
 from geoenrich.llm.fingerprints import edited_fingerprints
 from geoenrich.llm.fixity import archive, audit
 from geoenrich.llm.mixing import mix_sources, mixed_documents, source_targets
@@ -75,6 +76,15 @@ def test_fingerprints(spark):
     assert found[0].near_next == 1 and 0 < found[0].near_edited < 1 and found[90].fingerprint == found[91].fingerprint and found[92].n_chars == 1
 
 
+def test_far_apart_ids_share_ranges(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE", 10)
+    ids = [None, *sorted(np.random.default_rng(4).integers(-(1 << 62), 1 << 62, 99).tolist())]
+    dealt = fingerprints.in_ranges(spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string"))
+    assert 5 <= dealt.where("_guest").count() <= 10
+    found = {r.doc_id: r.next.doc_id for r in fingerprints.with_next(dealt, ["doc_id"]).collect()}
+    assert found == dict(zip(ids, ids[1:] + ids[:1]))
+
+
 def test_resampling_keeps_good_text(spark):
     rng = np.random.default_rng(2)
     rows = [(i, " ".join(rng.choice(["sun", "sea", "hill", "tree"] if i % 5 else ["$$$", "!!!"], 50))) for i in range(1000)] + [(5000, None)]

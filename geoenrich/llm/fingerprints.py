@@ -1,10 +1,10 @@
 """I-Match fingerprints that tell near copies of a document.
 
 Only terms within a band of inverse document frequency count: neither the
-words of every text nor those of few.  A document's distinct terms are hashed
-once per randomised family of lexicon subsets, each subset half of the one
-before; the smallest subset that still holds a term of the document gives the
-hash.  So a small edit leaves most hashes as they are, however long the text.
+words of every text nor those of few.  Each hash covers all of a document's
+distinct terms that lie in one fixed random subset of this lexicon.  An edit
+changes the hashes of those subsets that hold an edited term: large subsets
+tell texts apart, small ones outlast edits of long texts.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from geoenrich.sources.tables import read_table
 PLACES = 1 << 20
 #: Share of documents that hold a term of the lexicon.
 RAREST, COMMONEST = 0.001, 0.1
-#: Families of lexicon subsets: hashes in a fingerprint.
+#: Subsets of the lexicon: hashes in a fingerprint.  The first two hold half of its terms, each further two half as many.
 FAMILIES = 16
 #: Documents by id in ranges of about this many rows; one task sorts a range.
 RANGE = 4096
@@ -64,7 +64,7 @@ def fingerprint(text: Column, band: bytes) -> Column:
         return F.getbit(seven, term % 7) == 1
 
     chosen = _with(terms(text), lambda t: _with(F.filter(t, known), lambda k: F.when(F.size(k) > 0, k).otherwise(t)))
-    return _with(chosen, lambda t: F.array(*[_subset_hash(t, family) for family in range(FAMILIES)]))
+    return _with(F.sort_array(chosen), lambda t: F.array(*[_subset_hash(t, family) for family in range(FAMILIES)]))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -73,17 +73,10 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _subset_hash(chosen: Column, family: int) -> Column:
-    """Hash of the sorted terms in the smallest subset of a family that holds any.
-
-    A term's place is a random number; each subset takes the places below a power of two.
-    """
-    places = F.transform(chosen, lambda t: F.shiftrightunsigned(F.xxhash64(t, F.lit(family)), 12))
-
-    def smallest(places: Column) -> Column:
-        bound = F.pow(F.lit(2.0), F.floor(F.log2(F.array_min(places) + 1)) + 1)
-        return _with(bound.cast("long"), lambda b: F.hash(F.sort_array(F.filter(places, lambda p: p < b))))
-
-    return _with(places, smallest)
+    """Hash of the sorted terms that lie in a fixed random subset; of all terms if none does."""
+    bits = F.lit((2 << family // 2) - 1)
+    held = F.filter(chosen, lambda t: F.xxhash64(t, F.lit(family)).bitwiseAND(bits) == 0)
+    return _with(held, lambda h: F.hash(F.when(F.size(h) > 0, h).otherwise(chosen)))
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -76,6 +76,15 @@ def test_fingerprints(spark):
     assert found[0].near_next == 1 and 0 < found[0].near_edited < 1 and found[90].fingerprint == found[91].fingerprint and found[92].n_chars == 1
 
 
+def test_hashes_cover_all_terms_of_their_subset(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words)] + [" ".join(words[:i] + words[i + 1 :]) for i in range(200)]
+    hashes = fingerprints.fingerprint(F.col("text"), bytes(fingerprints.PLACES // 7 + 1))
+    whole, *shorter = [r.hashes for r in spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", hashes.alias("hashes")).orderBy("i").collect()]
+    # half of the terms count for the first hash, a sixteenth for the seventh
+    assert 70 < sum(s[0] != whole[0] for s in shorter) < 130 and 3 < sum(s[6] != whole[6] for s in shorter) < 30
+
+
 def test_far_apart_ids_share_ranges(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE", 10)
     ids = [None, *sorted(np.random.default_rng(4).integers(-(1 << 62), 1 << 62, 99).tolist())]

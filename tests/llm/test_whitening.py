@@ -41,15 +41,16 @@ def test_results_equal_an_eigendecomposition(spark, size):
     rows = [(i, v.tolist(), "clash") for i, v in enumerate(vectors)] + [(900, vectors[0].tolist(), None)]
     found = whitened(spark.createDataFrame(rows, "vec_id long, embedding array<double>, component string").repartition(7)).toPandas()
     x = np.floor(vectors * 256).astype(np.int64)
-    values, directions = np.linalg.eigh(np.atleast_2d(np.cov(x.T.astype(float), bias=True)))
-    assert set(found.n) == {300} and found.identity_error.max() < 1e-9 and len(found) == 301 * min(4, size)
+    fit = np.unique(x, axis=0)  # in one dimension, some rows become equal
+    values, directions = np.linalg.eigh(np.atleast_2d(np.cov(fit.T.astype(float), bias=True)))
+    assert set(found.n) == {len(fit)} and found.identity_error.max() < 1e-9 and len(found) == 301 * min(4, size)
     for k in range(min(4, size)):
         mine = found[found.component == k + 1].sort_values("vec_id")
-        theirs = (x - x.mean(0)) @ directions[:, -1 - k] / np.sqrt(values[-1 - k])
+        theirs = (x - fit.mean(0)) @ directions[:, -1 - k] / np.sqrt(values[-1 - k])
         theirs *= np.sign(theirs[0] * mine.whitened.iloc[0])
         assert np.allclose(mine.whitened, [*theirs, theirs[0]], atol=1e-9)
         assert np.allclose(mine.explained, values[-1 - k] / values.sum(), rtol=1e-9)
-        assert mine.deviation.tolist()[:300] == ((300 * x - x.sum(0)) ** 2).sum(1).tolist()
+        assert mine.deviation.tolist()[:300] == ((len(fit) * x - fit.sum(0)) ** 2).sum(1).tolist()
 
 
 def test_odd_vectors(spark):

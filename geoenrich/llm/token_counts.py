@@ -67,38 +67,43 @@ class MergeRules:
                     return False
         return True
 
-    def _last(self, word: str, end: int, last: list[str], mark: str = "") -> tuple[str, int]:
-        """The last token of a prefix, given that of each shorter one, and where it starts."""
-        for start in range(max(0, end - self.longest), end):
-            token = word[start:end] + mark
-            if token in self.tokens and (not start or self.stay_apart(last[start], token)):
-                return token, start
-        raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
-
     def counts(self, word: str, whole_only: bool = False) -> list[int]:
         """Tokens of each prefix of ``word`` as a word of its own, or of the whole word alone."""
+        tokens, stay_apart, longest, size = self.tokens, self.stay_apart, self.longest, len(word)
         last, count, closed = [""], [0], []
-        for end in range(1, len(word) + 1):
-            if not whole_only or end == len(word):
-                closed.append(count[self._last(word, end, last, self.end)[1]] + 1)
-            if end < len(word):
-                token, start = self._last(word, end, last)
-                last.append(token)
-                count.append(count[start] + 1)
+        for end in range(1, size + 1):
+            first = end - longest if end > longest else 0
+            if end == size or not whole_only:
+                for start in range(first, end):
+                    token = word[start:end] + self.end
+                    if token in tokens and (not start or stay_apart(last[start], token)):
+                        closed.append(count[start] + 1)
+                        break
+            if end < size:
+                for start in range(first, end):
+                    token = word[start:end]
+                    if token in tokens and (not start or stay_apart(last[start], token)):
+                        last.append(token)
+                        count.append(count[start] + 1)
+                        break
         return closed
 
 
 class Kept(dict):
-    """Values made when first asked for; when there are too many, they are dropped together."""
+    """Values made when first asked for; when there are too many, those not asked for lately are dropped."""
 
     def __init__(self, make: Callable[[str], int], most: int):
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.most, self.older = make, most, {}
 
     def __missing__(self, key: str) -> int:
-        if len(self) >= self.most:
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
         return value
 
 

@@ -76,10 +76,13 @@ def merkle_levels(replicas: DataFrame) -> list[DataFrame]:
         below, entry, name = nodes, F.struct("node", "hash"), F.floor(F.col("node") / FAN_OUT)
 
 
-def differing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of either side that the other lacks or has with another ``hash``, with both hashes."""
-    sides = [side.withColumnRenamed("hash", f"{name}_hash") for name, side in (("first", left), ("second", right))]
-    return sides[0].join(sides[1], keys, "full").where(~F.col("first_hash").eqNullSafe(F.col("second_hash")))
+def differing(rows: DataFrame, keys: list[str], *kept: str) -> DataFrame:
+    """Keys whose ``hash`` differs between replicas 1 and 2, or that one lacks, with both sides' ``hash`` and ``kept``.
+
+    Both replicas meet in one aggregate, so each table is read once.
+    """
+    sides = [F.min(F.when(F.col("replica") == r, F.col(c))).alias(f"{side}_{c}") for r, side in ((1, "first"), (2, "second")) for c in ("hash", *kept)]
+    return rows.groupBy(*keys).agg(*sides).where(~F.col("first_hash").eqNullSafe(F.col("second_hash")))
 
 
 def audit(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -103,16 +106,11 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
         if suspects is not None:
             parent = F.floor(F.col("node") / FAN_OUT)
             nodes = nodes.withColumn("_parent", parent).join(suspects.withColumnRenamed("node", "_parent"), "_parent", "left_semi").drop("_parent")
-        sides = [nodes.where(F.col("replica") == r).select("node", "hash") for r in (1, 2)]
-        suspects = differing(*sides, ["node"]).select("node")
+        suspects = differing(nodes, ["node"]).select("node")
     opened = records.join(suspects, "node", "left_semi").withColumn("page", F.to_json(F.struct("page_id")))
-    sides = [
-        opened.where(F.col("replica") == r).groupBy("file", "start", "page").agg(F.min("hash").alias("hash"), F.min("sound").alias(s), F.min("page_id").alias(f"{s}_id"))
-        for r, s in ((1, "first_sound"), (2, "second_sound"))
-    ]
     fault = F.when(F.col("second_hash").isNull(), "missing").when(F.col("first_hash").isNull(), "extra").otherwise("changed")
-    return differing(*sides, ["file", "start", "page"]).select(
-        "file", "start", F.coalesce("first_sound_id", "second_sound_id").alias("page_id"), fault.alias("fault"), "first_sound", "second_sound"
+    return differing(opened, ["file", "start", "page"], "sound", "page_id").select(
+        "file", "start", F.coalesce("first_page_id", "second_page_id").alias("page_id"), fault.alias("fault"), "first_sound", "second_sound"
     )
 
 

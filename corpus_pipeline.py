@@ -13,7 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from geoenrich.llm.jaccard_join import near_duplicates
-from geoenrich.llm.line_dedup import without_boilerplate
+from geoenrich.llm.line_dedup import trimmed, without_boilerplate
 from geoenrich.llm.mixing import mixed_documents
 from geoenrich.llm.packing import pack_texts
 from geoenrich.llm.quality import resampled
@@ -31,7 +31,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     cleaned = without_boilerplate(docs)
     columns = [F.col("clean_text").alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]
     n_chars = [F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
-    return cleaned.where((F.col("n_removed") == 0) | (F.trim("clean_text") != "")).select(*columns).select(*n_chars)
+    return cleaned.where((F.col("n_removed") == 0) | (trimmed("clean_text") != "")).select(*columns).select(*n_chars)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

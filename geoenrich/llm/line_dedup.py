@@ -9,7 +9,7 @@ the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.sources.scratch import materialize
@@ -24,6 +24,11 @@ SKETCH_BITS = 10
 UNSURE = 0.2
 
 
+def trimmed(text: Column | str) -> Column:
+    """Text less the spaces and control characters (tabs and line ends) around it."""
+    return F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\n\v\f\r"))
+
+
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Lines (``line, site, document``; the line as a hash) on ``min_sites`` sites or more.
 
@@ -62,7 +67,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
         F.col("source").cast("string").alias("source"),
         F.split("text", "\n").alias("lines"),
     )
-    split = rows.select("key", "source", F.posexplode("lines").alias("place", "words")).withColumn("words", F.trim("words"))
+    split = rows.select("key", "source", F.posexplode("lines").alias("place", "words")).withColumn("words", trimmed("words"))
     lines = split.where("words <> ''").select(
         F.xxhash64("words").alias("line"), F.coalesce("source", F.lit("")).alias("site"), F.col("key").alias("document"), "place"
     )
@@ -74,7 +79,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
         .agg(F.collect_set("place").alias("places"))
     )
     none = F.expr("CAST(array() AS array<int>)")
-    kept = F.filter("lines", lambda line, place: ~F.array_contains("places", place))
+    kept_places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")  # by hashing, so in one pass
+    kept = F.transform(kept_places, lambda place: F.get("lines", place))
     return (
         rows.join(removed.select("places", F.col("key.doc_id").alias("_id"), F.col("key.content").alias("_content")),
                   F.col("key.doc_id").eqNullSafe(F.col("_id")) & (F.col("key.content") == F.col("_content")), "left")

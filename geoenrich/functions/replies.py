@@ -34,10 +34,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json(text: Column) -> Column:
+    """Whether all of ``text`` is one JSON value.
+
+    JSON functions stop at the end of the first value, so the text is tried as
+    the one element of a list and as a member of an object: whatever follows
+    the value breaks one of them.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.get_json_object(F.concat(F.lit('{"v":'), text, F.lit("}")), "$").isNotNull()
+    return F.coalesce(alone & member, F.lit(False))
+
+
 def parse_reply(http_status="http_status", body="body") -> Column:
     """Struct ``(outcome, lat, lng, n_results, confidence)`` describing one reply."""
     status, body = _col(http_status), _col(body)
-    valid_json = F.get_json_object(body, "$").isNotNull()
+    valid_json = is_json(body)
     doc = F.from_json(body, REPLY_BODY_SCHEMA)
     results = doc.getField("results")
     total = doc.getField("total_results").try_cast("double")

@@ -12,8 +12,9 @@ from geoenrich.functions.geo import haversine_sql
 from geoenrich.functions.text import build_address_sql
 from geoenrich.operators import clean as clean_ops
 from geoenrich.operators import geocode as geo
+from geoenrich.operators import geocode_requests as requests
 from geoenrich.plans import reference_ctes as _c
-from geoenrich.sources.scratch import ensure_checkpoint_dir
+from geoenrich.sources.scratch import ensure_checkpoint_dir, fresh_dir
 from geoenrich.sources.tables import geocode_replies, restaurants
 
 
@@ -89,6 +90,24 @@ def geocode_quota_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.quota_plan(pending.join(resolved, "address", "left_anti"))
 
 
+def geocode_request_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quota plan's requests as they would be sent, one list per day."""
+    return requests.request_batches(geocode_quota_plan(spark, tables_dir))
+
+
+def request_geocodes(
+    spark: SparkSession, tables_dir: str, send: requests.Sender | None = None, store: str | None = None
+) -> DataFrame:
+    """Ask for every address that cleaned restaurants without coordinates need, and read the stored answers.
+
+    Without a sender, the recorded replies answer; without a store, answers go
+    to a new folder.  With a store of earlier answers only new addresses are asked.
+    """
+    send = send or requests.recorded_sender(geocode_replies(spark, tables_dir))
+    answers = requests.ask_once(geocode_addresses(spark, tables_dir), send, store or fresh_dir(spark, "geocoder-answers"))
+    return requests.with_points(answers)
+
+
 def geocode_accuracy_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far geocoded points lie from restaurants' own valid points, per address."""
     return geo.geocode_accuracy(_cleaned(spark, tables_dir), geo.best_hits(geocode_replies(spark, tables_dir)))
@@ -269,3 +288,23 @@ FROM (
 ) p ON a.address = p.address AND p.rn = 1
 WHERE a.rn = 1""",
 )
+
+REQUESTED_GEOCODES_SQL = _c.with_ctes(
+    _c.CLEANED_CTE,
+    f"""
+asked AS (
+  SELECT DISTINCT {_ADDR} AS address FROM cleaned WHERE lat IS NULL OR lng IS NULL
+)""",
+    _c.PARSED_REPLIES_CTE,
+    body="""SELECT a.address, p.http_status, r.body, coalesce(p.outcome, 'timeout') AS outcome, p.lat, p.lng
+FROM asked a LEFT JOIN (
+  SELECT *, row_number() OVER (PARTITION BY address ORDER BY requested_at DESC, request_id DESC) AS rn FROM parsed
+) p ON p.address = a.address AND p.rn = 1
+LEFT JOIN geocode_replies r ON r.request_id = p.request_id
+WHERE a.address IS NOT NULL""",
+)
+
+REQUEST_BATCHES_SQL = f"""
+SELECT day_no, count(*) AS n_requests,
+       list('q=' || replace(url_encode(address), '%20', '+') || '&limit=1&no_annotations=1' ORDER BY rank) AS requests
+FROM ({QUOTA_PLAN_SQL}) GROUP BY day_no"""

@@ -8,8 +8,10 @@ import tempfile
 import duckdb
 import pytest
 
+from geoenrich.operators.deliveries import merge_deliveries, read_master
 from geoenrich.plans import csv_files, matching
-from geoenrich.sources.csv_lines import UnrecognisedHeader, typed_records
+from geoenrich.sources.csv_lines import UnrecognisedHeader, read_lines, typed_records
+from geoenrich.sources.tables import restaurant_csv
 from tests.conftest import assert_same_rows
 
 
@@ -81,3 +83,46 @@ def test_infer_schema_on_tables(spark, mid_dir):
     types = {r.column_name: r.inferred_type for r in csv_files.infer_csv_schema(spark, mid_dir).collect()}
     assert types["franchise_name"] == "string" and types["lat"] == "double" and types["lng"] == "double"
     assert set(types) == {"id", "franchise_id", "franchise_name", "restaurant_franchise_id", "country", "city", "lat", "lng"}
+
+
+def test_lines_are_numbered_across_pieces(spark, tmp_path):
+    # made-up files, cut into pieces of a few hundred bytes
+    texts = {f"f{i}.csv": [f"{i}," + "x" * (k % 70) + "\r" * (i % 2) for k in range(500 * i)] + [""] * i for i in range(4)}
+    for name, lines in texts.items():
+        (tmp_path / name).write_bytes("\n".join([*lines, ""]).encode())
+    (tmp_path / "notes.txt").write_text("not a delivery")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300b")
+    session.conf.set("spark.sql.files.openCostInBytes", "1b")
+    found = read_lines(session, str(tmp_path)).collect()
+    assert sorted((r.file_name, r.line_no, r.line) for r in found) == [(n, i, t) for n, lines in texts.items() for i, t in enumerate(lines, 1)]
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_master_table_holds_the_last_records(spark, request, tmp_path, folder):
+    tables = request.getfixturevalue(folder)
+    records, _ = typed_records(restaurant_csv(spark, tables))
+    records.write.parquet(str(tmp_path / "records"))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW records AS SELECT * FROM read_parquet('{tmp_path}/records/*.parquet')")
+    expected = con.sql(csv_files.MASTER_TABLE_SQL).fetchall()
+    found = csv_files.merge_restaurant_deliveries(spark, tables, str(tmp_path / "master"))
+    assert_same_rows([tuple(r) for r in found.collect()], expected)
+    # any file again, in any order, changes nothing
+    records = spark.read.parquet(str(tmp_path / "records"))
+    merge_deliveries(records.where("file_name LIKE '%-1.csv'"), str(tmp_path / "master"))
+    again = read_master(spark, str(tmp_path / "master")).drop("last_line", "bucket")
+    assert_same_rows([tuple(r) for r in again.collect()], expected)
+
+
+def test_merge_rewrites_only_what_it_touches(spark, tmp_path):
+    record = lambda i, name, line: (i, 1, None, None, "NL", "", None, 1.0, name, line)
+    schema = "id long, franchise_id long, franchise_name string, restaurant_franchise_id long, country string, city string, lat double, lng double, file_name string, line_no long"
+    merge_deliveries(spark.createDataFrame([record(i, "a", i) for i in range(200)], schema), str(tmp_path / "m"))
+    files = lambda: {f for f in (tmp_path / "m").rglob("*.parquet")}
+    before = files()
+    merge_deliveries(spark.createDataFrame([record(7, "b", 1), (8, None, None, None, "NL", "", None, None, "b", 2)], schema), str(tmp_path / "m"))
+    assert len({f.parent for f in files() ^ before}) == 1
+    found = {r.id: (r.first_file, r.last_file) for r in read_master(spark, str(tmp_path / "m")).collect()}
+    assert len(found) == 200 and found[7] == ("a", "b") and found[8] == ("a", "a")
+    merge_deliveries(spark.createDataFrame([], schema), str(tmp_path / "m"))

@@ -36,3 +36,35 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     return ranked.withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_row") + 1).drop(
         "_mid", "_part", "_row", "_off"
     )
+
+
+def running_sum(df: DataFrame, order: list[Column], amount: str, name: str) -> DataFrame:
+    """Append the sum of ``amount`` over all rows up to and including this one in ``order``, a total order.
+
+    Works as :func:`global_rank` does: slices are summed apart, and one small
+    row per slice tells what came before it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ids = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    ids = ids.withColumn("_part", F.shiftright("_mid", _ROW_BITS))
+    before = F.sum("_sum").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = ids.groupBy("_part").agg(F.sum(amount).alias("_sum")).select("_part", F.coalesce(before, F.lit(0)).alias("_off"))
+    within = F.sum(amount).over(Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0))
+    return ids.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_off") + within).drop("_mid", "_part", "_off")
+
+
+def group_medians(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The exact median of ``value`` per group (of an even number, the mean of the middle two), as ``median``.
+
+    Equal values are counted first and then sorted across all groups at once,
+    so no task holds a large group whole.  Nulls in ``value`` do not count.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
+    summed = running_sum(counts, [F.col(c) for c in (*keys, value)], "_n", "_upto")
+    groups = summed.groupBy(*keys).agg(F.max("_upto").alias("_end"), F.sum("_n").alias("_size"))
+    placed = summed.join(groups, keys).withColumn("_upto", F.col("_upto") - F.col("_end") + F.col("_size"))
+    middle = [
+        F.max(F.when((F.col("_upto") - F.col("_n") < place) & (place <= F.col("_upto")), F.col(value)))
+        for place in (F.floor((F.col("_size") + 1) / 2), F.floor(F.col("_size") / 2) + 1)
+    ]
+    return placed.groupBy(*keys).agg(((middle[0] + middle[1]) / 2).alias("median"))

@@ -121,3 +121,26 @@ def in_folder_window(first: str, last: str) -> Column:
     from_first = (year > a.year) | ((year == a.year) & ((month > a.month) | ((month == a.month) & (day >= a.day))))
     to_last = (year < b.year) | ((year == b.year) & ((month < b.month) | ((month == b.month) & (day <= b.day))))
     return from_first & to_last
+
+
+def before_folder(cutoff: str) -> Column:
+    """Predicate on the folder columns selecting folders before the day ``cutoff``."""
+    d = datetime.date.fromisoformat(cutoff)
+    year, month, day = F.col("year"), F.col("month"), F.col("day")
+    return (year < d.year) | ((year == d.year) & ((month < d.month) | ((month == d.month) & (day < d.day))))
+
+
+def by_own_date(weather: DataFrame) -> DataFrame:
+    """Usable observations with the folder columns of their own date, one per point and date.
+
+    Of several readings the one from the latest folder stays; ties go to the
+    lower Fahrenheit, then Celsius value.  Applied to its own result it changes
+    nothing.
+    """
+    newest = [(-F.col(c)).alias(f"_{c}") for c in ("year", "month", "day")]
+    order = F.struct(*newest, *[e for c in ("avg_tmpr_f", "avg_tmpr_c") for e in _nulls_last(c)])
+    date = parse_ymd("wthr_date")
+    usable = valid_point("lat", "lng") & date.isNotNull() & ~F.isnan("avg_tmpr_c") & F.col("avg_tmpr_c").isNotNull() & ~unit_mismatch()
+    kept = weather.where(usable).groupBy("lng", "lat", date.alias("_date")).agg(F.min(order).alias("_k"))
+    parts = [F.year("_date").alias("year"), F.month("_date").alias("month"), F.dayofmonth("_date").alias("day")]
+    return kept.select("lng", "lat", "_k.avg_tmpr_f", "_k.avg_tmpr_c", F.date_format("_date", "yyyy-MM-dd").alias("wthr_date"), *parts)

@@ -8,16 +8,19 @@ row counts per stage and stops at the first failing stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoenrich.operators import clean as clean_ops
 from geoenrich.operators import geocode as geocode_ops
 from geoenrich.operators.enrich import add_geohash, enrich_with_weather
 from geoenrich.operators.weather import one_per_cell_day
+from geoenrich.schemas import WEATHER_SCHEMA
 from geoenrich.sources import files
+from geoenrich.sources.csv_lines import read_lines, typed_records
 from geoenrich.sources.tables import geocode_replies, restaurants, weather
 
 
@@ -100,12 +103,22 @@ class StageFailed(RuntimeError):
         self.__cause__ = cause
 
 
+def run_steps(steps: list[tuple[str, Callable[[], None]]]) -> None:
+    """Run named steps in order; the first failure stops the job with :class:`StageFailed`."""
+    for name, step in steps:
+        try:
+            step()
+        except Exception as exc:
+            raise StageFailed(name, exc) from exc
+
+
 def run(
     spark: SparkSession,
     tables_dir: str,
     output_dir: str,
     csv_dir: str | None = None,
-    weather_filter=None,
+    weather_filter: Column | None = None,
+    replies_filter: Column | None = None,
     overwrite: str = "dynamic",
     precision: int = 4,
     report_counts: bool = False,
@@ -114,14 +127,17 @@ def run(
 
     ``csv_dir`` additionally writes the cleaned, backfilled and geohashed
     stages as one CSV file each under it.  ``weather_filter`` (a Column on the
-    folder columns) limits which weather folders are read.  Each stage runs
-    in order and the first failure stops the job with :class:`StageFailed`.
-    With ``report_counts`` the per-stage row counts are returned.
+    folder columns) limits which weather folders are read, ``replies_filter``
+    which geocoder replies.  Each stage runs in order and the first failure
+    stops the job with :class:`StageFailed`.  With ``report_counts`` the
+    per-stage row counts are returned.
     """
-    w = weather(spark, tables_dir)
+    w, replies = weather(spark, tables_dir), geocode_replies(spark, tables_dir)
     if weather_filter is not None:
         w = w.where(weather_filter)
-    stages = build(restaurants(spark, tables_dir), geocode_replies(spark, tables_dir), w, precision)
+    if replies_filter is not None:
+        replies = replies.where(replies_filter)
+    stages = build(restaurants(spark, tables_dir), replies, w, precision)
     steps = []
     if csv_dir is not None:
         base = csv_dir.rstrip("/")
@@ -130,10 +146,42 @@ def run(
             ("geocode", lambda: files.write_csv(stages.backfilled, f"{base}/geocoded", single_file=True)),
             ("geohash", lambda: files.write_csv(stages.geohashed, f"{base}/geohashed", single_file=True)),
         ]
-    steps.append(("join", lambda: files.write_partitioned(stages.enriched, output_dir, overwrite=overwrite)))
-    for name, step in steps:
-        try:
-            step()
-        except Exception as exc:  # stop at the first failing stage
-            raise StageFailed(name, exc) from exc
+    run_steps([*steps, ("join", lambda: files.write_partitioned(stages.enriched, output_dir, overwrite=overwrite))])
     return stage_counts(stages) if report_counts else None
+
+
+def run_from_files(
+    spark: SparkSession, csv_dir: str, weather_dir: str, replies: DataFrame, output_dir: str, work_dir: str, precision: int = 4
+) -> DataFrame:
+    """Run the whole job from delivered files: a folder of restaurant CSV files and a weather tree.
+
+    ``output_dir`` is replaced by the enriched rows, partitioned by date.
+    ``work_dir`` keeps each stage: ``records`` and ``rejected`` lines (with
+    file, line number, text and reason), ``cleaned``, ``backfilled`` and
+    ``geohashed`` restaurants.  So no stage is worked out twice, and the
+    returned row counts (``stage, n_rows``) come from what was written.  The
+    first failing stage stops the job with :class:`StageFailed`.
+    """
+    at = lambda name: f"{work_dir.rstrip('/')}/{name}"
+    load = lambda name: spark.read.parquet(at(name))
+    save = lambda df, name: df.write.mode("overwrite").parquet(at(name))
+
+    def read_files() -> None:
+        records, rejected = typed_records(read_lines(spark, csv_dir))
+        save(records, "records")
+        save(rejected, "rejected")
+
+    def join() -> None:
+        observed = spark.read.schema(WEATHER_SCHEMA).parquet(weather_dir)
+        files.write_partitioned(enrich_with_weather(load("geohashed"), observed, precision), output_dir, overwrite="static")
+
+    run_steps([
+        ("read", read_files),
+        ("clean", lambda: save(clean_ops.clean_restaurants(load("records")), "cleaned")),
+        ("geocode", lambda: save(geocode_ops.backfill_coordinates(load("cleaned"), geocode_ops.best_hits(replies)), "backfilled")),
+        ("geohash", lambda: save(add_geohash(load("backfilled"), precision), "geohashed")),
+        ("join", join),
+    ])
+    counts = {name: load(name).count() for name in ("records", "rejected", "cleaned", "backfilled", "geohashed")}
+    counts["joined"] = files.read_partitioned(spark, output_dir).count()
+    return spark.createDataFrame(list(counts.items()), "stage string, n_rows long")

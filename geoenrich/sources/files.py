@@ -5,49 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from geoenrich.schemas import ENRICHED_SCHEMA, FOLDER_COLUMNS, RESTAURANT_SCHEMA
+from geoenrich.schemas import ENRICHED_SCHEMA, FOLDER_COLUMNS
 
 
-def read_csv_dir(
-    spark: SparkSession, folder: str, schema: StructType = RESTAURANT_SCHEMA, pattern: str = "*.csv"
-) -> DataFrame:
-    """Read every CSV file of ``folder`` as one table with a declared schema.
-
-    Only ``*.csv`` files are read, headers are checked against the schema
-    (``enforceSchema=False``), so a file with reordered columns is an error
-    rather than silently misread, and quoted fields may span lines.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(f"{folder.rstrip('/')}/{pattern}")
-    )
-
-
-def infer_csv_dir(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Read a CSV folder letting Spark infer column types (for schema exploration)."""
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(f"{folder.rstrip('/')}/{pattern}")
-    )
+#: Options under which a CSV file keeps every value: quotes are doubled, an absent value is a null and ``""`` an empty text.
+_EXACT_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: On reading, a text equal to this one would count as null; it uses characters that Unicode gives no meaning.
+_NO_TEXT = "\ue000null\ue001"
 
 
 def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header, replacing ``folder``.
+    """Write ``df`` as CSV with a header, replacing ``folder``; :func:`read_csv` gives back the same values.
 
     ``single_file`` gives one part file, as downstream tools often expect:
     upstream work stays parallel and only the final write runs in one task.
-    Outer white space of values is kept.
     """
     out = df.repartition(1) if single_file else df
-    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    out.write.mode("overwrite").options(**exact).csv(folder)
+    out.write.mode("overwrite").options(**_EXACT_CSV, emptyValue='""', nullValue="").csv(folder)
+
+
+def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read what :func:`write_csv` wrote, with declared types.
+
+    A header that does not name the schema's columns is an error.  Values may
+    span lines, so each file is read by one task.
+    """
+    reader = spark.read.schema(schema).options(**_EXACT_CSV, emptyValue="", nullValue=_NO_TEXT, enforceSchema=False, multiLine=True)
+    return reader.csv(folder)
 
 
 def write_partitioned(

@@ -6,9 +6,10 @@ tables (``restaurants``, ``weather``, ``geocode_replies`` as Parquet).
 
 from __future__ import annotations
 
-import threading
 import time
+from collections.abc import Callable
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,33 +82,59 @@ def partial_rerun_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_partitioned(spark, out)
 
 
-def restart_after_stop(spark: SparkSession, tables_dir: str, stop_after_s: float = 2.0) -> DataFrame:
-    """Stop a run part-way, start it again, and return what the output then holds.
+class NotStopped(RuntimeError):
+    """The run that was to be stopped finished first."""
+
 
-    The first run is cancelled from another thread while its write job is in
-    flight, leaving whatever a killed job leaves behind (staged files,
-    maybe committed partitions).  The restart writes the same output with
-    the same inputs; the commit protocol hides staged files from readers and
-    dynamic overwrite replaces every partition the run has rows for, so the
-    result equals one uninterrupted run.
+def stop_part_way(spark: SparkSession, job: Callable[[], None]) -> None:
+    """Start ``job`` and cancel it once some of its tasks have finished; raises :class:`NotStopped` if it completes.
+
+    Jobs are cancelled until the run ends, because one that is about to start
+    is not hit by a single cancellation.
     """
-    out = fresh_dir(spark, "enriched-restart")
     sc = spark.sparkContext
-    group = f"first-run-{time.time_ns()}"
-    failure: list[BaseException] = []
+    group = f"to-be-stopped-{time.time_ns()}"
+    ended: list[BaseException | None] = []
 
-    def first_run() -> None:
+    def run() -> None:
         sc.setJobGroup(group, "run to be stopped", interruptOnCancel=True)
         try:
-            pipeline.run(spark, tables_dir, out)
+            job()
+            ended.append(None)
         except BaseException as exc:  # the cancellation surfaces here
-            failure.append(exc)
+            ended.append(exc)
+
+    def finished_tasks() -> int:
+        tracker = sc.statusTracker()
+        jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
+        stages = [tracker.getStageInfo(s) for j in jobs if j for s in j.stageIds]
+        return sum(s.numCompletedTasks for s in stages if s)
+
+    thread = InheritableThread(target=run, daemon=True)
+    thread.start()
+    while thread.is_alive() and not finished_tasks():
+        time.sleep(0.01)
+    while thread.is_alive():
+        sc.cancelJobGroup(group)
+        thread.join(0.05)
+    if ended[0] is None:
+        raise NotStopped("the run completed before it could be stopped")
+    if "cancel" not in str(ended[0].__cause__ or ended[0]).lower():
+        raise ended[0]
+
+
+def restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop a run part-way, start it again, and return what the output then holds.
 
-    t = threading.Thread(target=first_run, daemon=True)
-    t.start()
-    t.join(stop_after_s)
-    sc.cancelJobGroup(group)
-    t.join()
+    The first run is cancelled when some of its tasks have finished, leaving
+    whatever a killed job leaves behind (staged files, maybe committed
+    partitions).  The restart writes the same output with the same inputs; the
+    commit protocol hides staged files from readers and dynamic overwrite
+    replaces every partition the run has rows for, so the result equals one
+    uninterrupted run.
+    """
+    out = fresh_dir(spark, "enriched-restart")
+    stop_part_way(spark, lambda: pipeline.run(spark, tables_dir, out))
     pipeline.run(spark, tables_dir, out)
     return files.read_partitioned(spark, out)
 

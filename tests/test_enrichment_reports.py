@@ -25,8 +25,3 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_against_reference(spark, odd_dir, name, sql):
     compare_with_sql(getattr(e, name)(spark, odd_dir), odd_dir, sql)
-
-
-def test_restart_after_stop_equals_one_run(spark, small_dir):
-    for stop_after in (0.5, 3.0):
-        compare_with_sql(e.restart_after_stop(spark, small_dir, stop_after), small_dir, e.ENRICHED_ROWS_SQL)

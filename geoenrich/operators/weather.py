@@ -28,6 +28,11 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(c)]
 
 
+def reading_order() -> Column:
+    """A reading as a struct whose least value is the one to keep: by point, then temperatures, NaN and nulls last."""
+    return F.struct(*[e for c in ("lat", "lng", "avg_tmpr_f", "avg_tmpr_c") for e in _nulls_last(c)])
+
+
 def one_per_cell_day(weather: DataFrame, precision: int = 4) -> DataFrame:
     """Keep one observation per (geohash, raw wthr_date), nulls counting as values.
 
@@ -39,11 +44,10 @@ def one_per_cell_day(weather: DataFrame, precision: int = 4) -> DataFrame:
     Returns ``geohash, wthr_date, lat, lng, avg_tmpr_f, avg_tmpr_c``.
     """
     keys = ["lat", "lng", "avg_tmpr_f", "avg_tmpr_c"]
-    order = F.struct(*[e for k in keys for e in _nulls_last(k)])
     return (
         with_cell(weather, precision)
         .groupBy("geohash", "wthr_date")
-        .agg(F.min(order).alias("_k"))
+        .agg(F.min(reading_order()).alias("_k"))
         .select("geohash", "wthr_date", *[F.col(f"_k.{k}").alias(k) for k in keys])
     )
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from geoenrich.operators import enrich
 from geoenrich.plans import enrichment
 from tests.conftest import compare_with_sql
 
@@ -28,3 +30,19 @@ def test_weather_one_per_cell_day(spark, odd_dir):
 
 def test_add_geohash(spark, odd_dir):
     compare_with_sql(enrichment.add_geohash(spark, odd_dir), odd_dir, enrichment.RESTAURANTS_WITH_GEOHASH_SQL)
+
+
+def test_a_dense_cell_is_joined_in_parts(spark, monkeypatch, request):
+    monkeypatch.setattr(enrich, "SITES_PER_PART", 100)
+    sites = spark.range(2000).select("id", F.when(F.col("id") < 1990, "u000").alias("geohash"))
+    days = [("u000", f"2017-09-{d:02}", 1.0, 2.0) for d in range(1, 31)]
+    weather = spark.createDataFrame(days, "geohash string, wthr_date string, lat double, lng double")
+    joined = enrich.cell_join(sites, weather)
+    rows = joined.groupBy("id").agg(F.count_distinct("wthr_date").alias("days"), F.count("*").alias("n")).collect()
+    assert {(r.id, r.days, r.n) for r in rows} == {(i, 30, 30) if i < 1990 else (i, 0, 1) for i in range(2000)}
+    for setting, value in {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}.items():
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        request.addfinalizer(lambda setting=setting, before=before: spark.conf.set(setting, before))
+    tasks = enrich.cell_join(sites, weather).groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n")).collect()
+    assert max(r.n for r in tasks) < 1990 * 30 / 2

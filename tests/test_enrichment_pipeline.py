@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from geoenrich.operators import enrich
 from geoenrich.plans import enrichment
+from geoenrich.schemas import FOLDER_COLUMNS
+from geoenrich.sources.files import write_partitioned
 from tests.conftest import compare_with_sql
 
 
@@ -46,3 +48,12 @@ def test_a_dense_cell_is_joined_in_parts(spark, monkeypatch, request):
         request.addfinalizer(lambda setting=setting, before=before: spark.conf.set(setting, before))
     tasks = enrich.cell_join(sites, weather).groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n")).collect()
     assert max(r.n for r in tasks) < 1990 * 30 / 2
+
+
+def test_rows_are_written_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=2).select("id", *[F.when(F.col("id") > 9, F.col("id") % 7).cast("int").alias(c) for c in FOLDER_COLUMNS])
+    write_partitioned(rows, str(tmp_path / "out"), overwrite="static", gather=False)
+    found = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(map(str, found.select(rows.columns).collect())) == sorted(map(str, rows.collect()))
+    assert all(len(list(day.glob("*.parquet"))) <= 2 for day in (tmp_path / "out").glob("*/*/*"))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

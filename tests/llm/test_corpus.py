@@ -68,6 +68,19 @@ def test_neighbours_match_sql(spark, odd_dir):
     assert sorted(rows_of(embedding_neighbours(spark, odd_dir))) == sorted(con.sql(EMBEDDING_NEIGHBOURS_SQL).fetchall())
 
 
+def test_rows_that_share_an_id_are_all_neighbours(spark, tmp_path):
+    rows = [(0, [1.0]), (1, [3.0]), (1, [3.0]), (2, [2.0]), (2, [5.0]), (20, [-1.0]), (20, [-1.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(rows_of(embedding_neighbours(spark, str(tmp_path))))
+    of_first = [(2, 5), (1, 3), (1, 3), (2, 2), (20, -1), (20, -1)]
+    of_copy = [(20, 1), (0, -1), (2, -2), (1, -3), (1, -3), (2, -5)]
+    lists = [(0, of_first), (20, of_copy), (20, of_copy)]
+    assert found == sorted((query, rank, i, 4096 * s) for query, best in lists for rank, (i, s) in enumerate(best, 1))
+    con = duck(str(tmp_path))
+    con.execute(f"CREATE VIEW embeddings AS FROM '{tmp_path}/embeddings.parquet/*.parquet'")
+    assert found == sorted(con.sql(EMBEDDING_NEIGHBOURS_SQL).fetchall())
+
+
 def test_fingerprints(spark):
     rows = [(i, " ".join(f"w{(i // 2 * 31 + j) % 97}" for j in range(60))) for i in range(20)] + [(90, None), (91, ""), (92, "é")]
     found = {r.doc_id: r for r in edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from geoenrich.functions.geohash import geohash_sql as _gh_sql
 from geoenrich.operators import clean as clean_ops
 from geoenrich.operators.enrich import add_geohash as add_geohash_op
+from geoenrich.operators.enrich import enrich_with_weather as enrich_op
 from geoenrich.operators.weather import in_folder_window, one_per_cell_day, with_cell
 from geoenrich.plans import pipeline
 from geoenrich.plans import reference_ctes as _c
 from geoenrich.schemas import ENRICHED_COLUMNS, RESTAURANT_COLUMNS
 from geoenrich.sources import files
-from geoenrich.sources.scratch import fresh_dir
+from geoenrich.sources.scratch import fresh_dir, materialize
 from geoenrich.sources.tables import restaurants, weather
 
 
@@ -37,10 +38,8 @@ def weather_one_per_cell_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restaurant rows as delivered joined to their cell's daily weather (left join)."""
-    from geoenrich.operators.enrich import enrich_with_weather as enrich
-
     sites = add_geohash_op(restaurants(spark, tables_dir).select(*RESTAURANT_COLUMNS), 4)
-    return enrich(sites, weather(spark, tables_dir), 4)
+    return enrich_op(sites, weather(spark, tables_dir), 4)
 
 
 def run_all_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,9 +49,21 @@ def run_all_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_partitioned(spark, out)
 
 
-def enriched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full job's output rows as a lazy plan, without writing them."""
-    return pipeline.build_from_tables(spark, tables_dir).enriched
+def enriched_by_cells(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Output rows of one restaurant id for all that have equally many rows in the same cells.
+
+    Such ids get the same weather on the same dates, so counts over the output
+    need only one of them.  Returns its output rows and a table of
+    ``_id, n_alike``: the id and for how many it stands.  The null id stands
+    for itself.
+    """
+    stages = pipeline.build_from_tables(spark, tables_dir)
+    per_cell = stages.geohashed.groupBy("id", "geohash").agg(F.count(F.lit(1)).alias("n"))
+    cells = per_cell.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("geohash", "n"))).alias("_cells"))
+    alike = cells.groupBy("_cells", F.col("id").isNull()).agg(F.min("id").alias("_id"), F.count(F.lit(1)).alias("n_alike"))
+    alike = materialize(alike.select("_id", "n_alike"))
+    sites = materialize(stages.geohashed.join(alike, F.col("id").eqNullSafe(F.col("_id")), "left_semi"))
+    return enrich_op(sites, stages.weather_loaded, stages.precision), alike
 
 
 def enrich_date_window(
@@ -176,12 +187,13 @@ def key_preservation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grain_uniqueness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the output holds at most one row per (id, wthr_date), nulls as values."""
-    e = enriched_rows(spark, tables_dir)
-    per_key = e.groupBy("id", "wthr_date").agg(F.count(F.lit(1)).alias("n"))
+    e, alike = enriched_by_cells(spark, tables_dir)
+    per_key = e.groupBy("id", "wthr_date").agg(F.count(F.lit(1)).alias("n")).join(alike, F.col("id").eqNullSafe(F.col("_id")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
     return per_key.agg(
-        F.sum("n").cast("long").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_keys"),
-        F.count_if(F.col("n") > 1).alias("n_repeated_keys"),
+        F.sum(F.col("n") * F.col("n_alike")).alias("n_rows"),
+        total("n_alike").alias("n_keys"),
+        total(F.when(F.col("n") > 1, F.col("n_alike"))).alias("n_repeated_keys"),
     ).select(
         F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
         "n_keys",
@@ -193,21 +205,27 @@ def grain_uniqueness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_enriched_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` output rows by id, wthr_date and then every column, nulls last.
 
-    ``orderBy(...).limit(n)`` plans as a top-k: each task keeps its best
-    ``n`` rows and only those reach the final merge.
+    Every restaurant row gives at least one output row, so only rows with one
+    of the first ``n`` ids are joined with weather.  ``orderBy(...).limit(n)``
+    plans as a top-k: each task keeps its best ``n`` rows and only those reach
+    the final merge.
     """
-    e = enriched_rows(spark, tables_dir)
+    stages = pipeline.build_from_tables(spark, tables_dir)
+    first = stages.geohashed.select(F.col("id").alias("_id")).orderBy(F.col("_id").asc_nulls_last()).limit(n).distinct()
+    sites = materialize(stages.geohashed.join(first, F.col("id").eqNullSafe(F.col("_id")), "left_semi"))
+    e = enrich_op(sites, stages.weather_loaded, stages.precision)
     order = ["id", "wthr_date"] + [c for c in ENRICHED_COLUMNS if c not in ("id", "wthr_date")]
     return e.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n)
 
 
 def enriched_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, weather matches and distinct ids per (year, month, day), null partition included."""
-    e = enriched_rows(spark, tables_dir)
-    return e.groupBy("year", "month", "day").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("wthr_lng").alias("n_matched"),
-        F.count_distinct("id").alias("n_ids"),
+    e, alike = enriched_by_cells(spark, tables_dir)
+    per_id = e.groupBy("year", "month", "day", "id").agg(F.count(F.lit(1)).alias("n"), F.count("wthr_lng").alias("m"))
+    return per_id.join(alike, F.col("id").eqNullSafe(F.col("_id"))).groupBy("year", "month", "day").agg(
+        F.sum(F.col("n") * F.col("n_alike")).alias("n_rows"),
+        F.sum(F.col("m") * F.col("n_alike")).alias("n_matched"),
+        F.sum(F.when(F.col("id").isNull(), 0).otherwise(F.col("n_alike"))).alias("n_ids"),
     )
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from geoenrich.plans import enrichment as e
-from tests.conftest import compare_with_sql
+from geoenrich.schemas import GEOCODE_REPLY_SCHEMA, RESTAURANT_SCHEMA, WEATHER_SCHEMA
+from tests.conftest import compare_with_sql, rows_of
 
 CASES = [
     ("stage_row_counts", e.STAGE_ROW_COUNTS_SQL),
@@ -25,3 +26,20 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_against_reference(spark, odd_dir, name, sql):
     compare_with_sql(getattr(e, name)(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.fixture
+def twenty_sites(spark, tmp_path, monkeypatch):
+    """Tables of 20 restaurants in one cell, the last one twice, with two days of weather; and the sites joined with it."""
+    sites = [(i, 1, f"name {k}", i, "FR", "Paris", 48.85, 2.35) for i, k in [*((i, 0) for i in range(20)), (19, 1)]]
+    observed = [(2.35, 48.85, 50.0, 10.0, f"2017-08-0{d}", 2017, 8, d) for d in (1, 2)]
+    for name, rows, schema in (("restaurants", sites, RESTAURANT_SCHEMA), ("weather", observed, WEATHER_SCHEMA), ("geocode_replies", [], GEOCODE_REPLY_SCHEMA)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    joined, join = [], e.enrich_op
+    monkeypatch.setattr(e, "enrich_op", lambda sites, *rest: joined.append(sites.count()) or join(sites, *rest))
+    return str(tmp_path), joined
+
+
+def test_key_counts_join_one_of_many_equal_restaurants(spark, twenty_sites):
+    folder, joined = twenty_sites
+    assert rows_of(e.grain_uniqueness_check(spark, folder)) == [(42, 40, 2, False)] and joined == [3]

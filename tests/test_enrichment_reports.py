@@ -43,3 +43,8 @@ def twenty_sites(spark, tmp_path, monkeypatch):
 def test_key_counts_join_one_of_many_equal_restaurants(spark, twenty_sites):
     folder, joined = twenty_sites
     assert rows_of(e.grain_uniqueness_check(spark, folder)) == [(42, 40, 2, False)] and joined == [3]
+
+
+def test_date_counts_join_one_of_many_equal_restaurants(spark, twenty_sites):
+    folder, joined = twenty_sites
+    assert sorted(rows_of(e.enriched_partition_counts(spark, folder))) == [(2017, 8, d, 21, 21, 20) for d in (1, 2)] and joined == [3]

@@ -48,3 +48,9 @@ def test_key_counts_join_one_of_many_equal_restaurants(spark, twenty_sites):
 def test_date_counts_join_one_of_many_equal_restaurants(spark, twenty_sites):
     folder, joined = twenty_sites
     assert sorted(rows_of(e.enriched_partition_counts(spark, folder))) == [(2017, 8, d, 21, 21, 20) for d in (1, 2)] and joined == [3]
+
+
+def test_preview_joins_only_the_first_restaurants(spark, twenty_sites):
+    folder, joined = twenty_sites
+    found = [(r.id, r.wthr_date) for r in e.preview_enriched_rows(spark, folder, 3).collect()]
+    assert found == [(0, "2017-08-01"), (0, "2017-08-02"), (1, "2017-08-01")] and joined == [3]

@@ -57,6 +57,16 @@ def test_components_match_brute_force(spark, monkeypatch, block):
     assert len(found) == len(rows)
 
 
+def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
+    compared = []
+    look_up = jaccard_join.shared_shingles
+    monkeypatch.setattr(jaccard_join, "shared_shingles", lambda texts: compared.append(texts.count()) or look_up(texts))
+    rows = [(i, f"text {i % 3} " + " ".join(f"word{j * (i % 3 + 1)}" for j in range(30)), None, None) for i in range(60)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(6)).collect()
+    assert compared == [3]
+    assert {tuple(r) for r in found} == {(i, 28, i % 3) for i in range(60)}
+
+
 def test_passages_match_brute_force(spark):
     rows = made_up_rows()
     first, expected = {}, {}

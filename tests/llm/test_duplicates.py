@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from geoenrich.llm import jaccard_join
 from geoenrich.llm.jaccard_join import near_duplicates
 from geoenrich.llm.line_dedup import without_boilerplate
@@ -67,6 +68,22 @@ def test_copies_of_a_text_are_compared_once(spark, monkeypatch):
     assert {tuple(r) for r in found} == {(i, 28, i % 3) for i in range(60)}
 
 
+@pytest.mark.parametrize("least", [0, jaccard_join.IDS_PER_BITMAP])
+def test_rows_are_found_by_near_and_far_apart_ids(spark, monkeypatch, least):
+    monkeypatch.setattr(jaccard_join, "IDS_PER_BITMAP", least)
+    docs = spark.createDataFrame([(i, "x") for i in (None, -5, 3, 3, 1 << 40, 70000)], "doc_id long, text string")
+    found = jaccard_join.with_ids(docs, spark.createDataFrame([(3,), (1 << 40,), (None,)], "doc_id long")).collect()
+    assert sorted(str(r.doc_id) for r in found) == sorted(["None", "3", "3", str(1 << 40)])
+
+
+def test_near_copies_are_dropped_and_repeated_rows_kept_once(spark):
+    copy = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, copy), (2, copy + " more"), (3, "one of its own"), (3, "one of its own"), (4, None), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[2], *rows[4:]]))
+
+
 def test_passages_match_brute_force(spark):
     rows = made_up_rows()
     first, expected = {}, {}

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from geoenrich.functions.geohash import BASE32, decode_xy, encode_xy, geohash, neighbour_offsets, shifted_cell
+from geoenrich.functions.geohash import BASE32, decode_xy, encode_xy, geohash, neighbour_offsets, shifted_cell, with_geohash
 
 VECTORS = [
     (57.64911, 10.40744, 11, "u4pruydqqvj"),
@@ -124,3 +124,13 @@ def test_decode_and_neighbours(spark):
 def test_precision_bounds(bad):
     with pytest.raises(ValueError):
         geohash("lat", "lng", bad)
+
+
+def test_null_test_does_not_spell_the_geohash(spark):
+    """A test for null is pushed to the scan, where it must look at the point alone."""
+    points = spark.range(3).select(F.col("id").cast("double").alias("lat"), (F.col("id") * 100.0).alias("lng"))
+    cells = with_geohash(points, "cell").groupBy("cell").count().where("cell IS NOT NULL")
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert not any("substr" in line or "%" in line for line in filters)
+    assert cells.count() == 3

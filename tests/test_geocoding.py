@@ -142,3 +142,8 @@ def test_backfill_replaces_both_halves(spark):
     assert out[1] == (1.0, 2.0)
     assert out[2] == (None, None)  # an unknown address erases the known half
     assert out[3][1] == 5.0  # NaN counts as present: untouched
+
+
+def test_lookup_table_parses_each_reply_once(spark, small_dir):
+    hits = g.best_geocode_hit_per_address(spark, small_dir)
+    assert hits._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from geoenrich.operators.enrich import add_geohash, weather_for_sites
 from geoenrich.plans import enrichment as e
 from geoenrich.schemas import GEOCODE_REPLY_SCHEMA, RESTAURANT_SCHEMA, WEATHER_SCHEMA
+from geoenrich.sources.tables import restaurants, weather
 from tests.conftest import compare_with_sql, rows_of
 
 CASES = [
@@ -54,3 +56,11 @@ def test_preview_joins_only_the_first_restaurants(spark, twenty_sites):
     folder, joined = twenty_sites
     found = [(r.id, r.wthr_date) for r in e.preview_enriched_rows(spark, folder, 3).collect()]
     assert found == [(0, "2017-08-01"), (0, "2017-08-02"), (1, "2017-08-01")] and joined == [3]
+
+
+def test_geohash_is_spelled_only_for_weather_that_meets_a_site(spark, odd_dir):
+    sites = add_geohash(restaurants(spark, odd_dir))
+    plan = weather_for_sites(sites.localCheckpoint(), weather(spark, odd_dir))._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join LeftSemi")
+    assert "substr" in above
+    assert "substr" not in below.split("Relation")[0]
